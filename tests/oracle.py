@@ -8,6 +8,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 
@@ -21,30 +22,27 @@ def duckdb_frame(sql: str, root: str) -> pd.DataFrame:
 
 
 def _canon(v, digits: int):
-    if v is None:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
-    if isinstance(v, float) or hasattr(v, "dtype") and "float" in str(getattr(v, "dtype", "")):
+    if isinstance(v, (bool, np.bool_)):
+        return bool(v)
+    if isinstance(v, (int, np.integer)):
+        return int(v)
+    if isinstance(v, (float, np.floating)):
         f = float(v)
         if math.isnan(f):
             return None
+        if f.is_integer() and abs(f) < 2 ** 53:
+            return int(f)
         return float(f"{f:.{digits}g}")
-    if isinstance(v, (bool,)):
-        return bool(v)
-    if isinstance(v, (int,)) or "int" in str(type(v)):
-        return int(v)
     if isinstance(v, pd.Timestamp):
-        if v is pd.NaT:
-            return None
         return v.isoformat(sep=" ")
     if isinstance(v, dt.datetime):
         return pd.Timestamp(v).isoformat(sep=" ")
     if isinstance(v, dt.date):
         return v.isoformat()
-    try:
-        if pd.isna(v):
-            return None
-    except (TypeError, ValueError):
-        pass
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return str([_canon(x, digits) for x in v])
     return str(v)
 
 
