@@ -8,3 +8,11 @@ scored walk-forward.
 """
 
 __all__ = ["session"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions of this package run inside Python tasks (grouped pandas functions, pandas UDFs).
+# Pickling them by value lets executors run them without the package being installed there.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

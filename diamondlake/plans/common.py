@@ -34,28 +34,40 @@ def latest_value(df: DataFrame, col: str):
 
 # SQL restatements used by the tests as independent checks (DuckDB dialect, over views named
 # like the landed feeds).
+GAMES_COLUMN_LIST = """game_pk, season, game_type, game_date, game_datetime, home_team, away_team,
+         home_team_id, away_team_id, home_probable_pitcher, away_probable_pitcher, venue,
+         status, home_score, away_score, home_win, fetched_at"""
+
+# Among records of one game fetched at the same instant, the one with the greatest remaining
+# fields (in column order, NULL lowest) wins, so the choice never depends on file order.
 GAMES_SQL = """
 games AS (
-  SELECT game_pk, season, game_type, game_date, game_datetime, home_team, away_team,
-         home_team_id, away_team_id, home_probable_pitcher, away_probable_pitcher, venue,
-         status, home_score, away_score, home_win, fetched_at
+  SELECT """ + GAMES_COLUMN_LIST + """
   FROM (
-    SELECT CAST(game_id AS BIGINT) AS game_pk,
-           CAST(year(gd) AS INTEGER) AS season, game_type, gd AS game_date,
-           TRY_CAST(regexp_replace(game_datetime, 'Z$', '') AS TIMESTAMP) AS game_datetime,
-           home_name AS home_team, away_name AS away_team,
-           home_id AS home_team_id, away_id AS away_team_id,
-           NULLIF(home_probable_pitcher, '') AS home_probable_pitcher,
-           NULLIF(away_probable_pitcher, '') AS away_probable_pitcher,
-           venue_name AS venue, status, home_score, away_score,
-           CASE WHEN status IN ('Final', 'Completed Early') AND home_score IS NOT NULL
-                     AND away_score IS NOT NULL AND home_score <> away_score
-                THEN CAST(home_score > away_score AS INTEGER) END AS home_win,
-           fetched_at,
-           row_number() OVER (PARTITION BY game_id ORDER BY fetched_at DESC) AS rn
-    FROM (SELECT *, COALESCE(TRY_CAST(game_date AS DATE),
-                             TRY_CAST(substr(game_datetime, 1, 10) AS DATE)) AS gd
-          FROM schedule_raw) s
+    SELECT *, row_number() OVER (PARTITION BY game_pk ORDER BY fetched_at DESC,
+             season DESC NULLS LAST, game_type DESC NULLS LAST, game_date DESC NULLS LAST,
+             game_datetime DESC NULLS LAST, home_team DESC NULLS LAST, away_team DESC NULLS LAST,
+             home_team_id DESC NULLS LAST, away_team_id DESC NULLS LAST,
+             home_probable_pitcher DESC NULLS LAST, away_probable_pitcher DESC NULLS LAST,
+             venue DESC NULLS LAST, status DESC NULLS LAST, home_score DESC NULLS LAST,
+             away_score DESC NULLS LAST, home_win DESC NULLS LAST) AS rn
+    FROM (
+      SELECT CAST(game_id AS BIGINT) AS game_pk,
+             CAST(year(gd) AS INTEGER) AS season, game_type, gd AS game_date,
+             TRY_CAST(regexp_replace(game_datetime, 'Z$', '') AS TIMESTAMP) AS game_datetime,
+             home_name AS home_team, away_name AS away_team,
+             home_id AS home_team_id, away_id AS away_team_id,
+             NULLIF(home_probable_pitcher, '') AS home_probable_pitcher,
+             NULLIF(away_probable_pitcher, '') AS away_probable_pitcher,
+             venue_name AS venue, status, home_score, away_score,
+             CASE WHEN status IN ('Final', 'Completed Early') AND home_score IS NOT NULL
+                       AND away_score IS NOT NULL AND home_score <> away_score
+                  THEN CAST(home_score > away_score AS INTEGER) END AS home_win,
+             fetched_at
+      FROM (SELECT *, COALESCE(TRY_CAST(game_date AS DATE),
+                               TRY_CAST(substr(game_datetime, 1, 10) AS DATE)) AS gd
+            FROM schedule_raw) s
+    ) n
   ) t WHERE rn = 1
 )"""
 

@@ -340,7 +340,9 @@ BULLPEN_FORM_SQL = with_views(GAMES_SQL, PITCHES_SQL, PITCHER_GAME_VIEWS, BULLPE
 SELECT game_pk, team, season, n_games_10, k_pct_10, swstr_pct_10, avg_velo_10, n_games_75,
        k_pct_75 FROM bullpen_form""")
 
-BUILD_ROLLUPS_SQL = with_views(PITCHES_SQL, PITCHER_GAME_VIEWS, body=f"""
+BUILD_ROLLUPS_SQL = with_views(PITCHES_SQL.replace(
+    "WHERE game_pk IS NOT NULL", f"WHERE game_pk IS NOT NULL AND game_year = {LATEST_SEASON}"),
+    PITCHER_GAME_VIEWS, body=f"""
 SELECT game_pk, pitcher, season, team, pitches, batters_faced, avg_velo, xwoba_against, k, bb,
        whiffs, swstr_pct, is_starter FROM pitcher_game_stats WHERE season = {LATEST_SEASON}""")
 
