@@ -173,13 +173,16 @@ def best_book_prices(pulls: DataFrame) -> DataFrame:
 
 
 def normalize_quotes(pulls: DataFrame, team_codes: DataFrame, games: DataFrame,
-                     distance: str = "hhmm") -> DataFrame:
-    """Exactly one quote row per market pull row, matched to a game or not."""
+                     distance: str = "hhmm", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Exactly one quote row per market pull row, matched to a game or not.
+
+    ``keep`` names input columns carried through unchanged after the quote columns.
+    """
     decoded = decode_tickers(pulls)
     mapped = map_market_teams(decoded, team_codes)
     matched = match_games(mapped, games, distance)
     priced = attach_order_books(quote_prices(matched))
-    return priced.select(*QUOTE_COLUMNS)
+    return priced.select(*QUOTE_COLUMNS, *keep)
 
 
 def quote_quarantine(pulls: DataFrame, team_codes: DataFrame) -> DataFrame:

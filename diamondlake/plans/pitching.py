@@ -92,9 +92,11 @@ def bullpen_form(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- stored refreshes
 
-def store_pitches(stored: DataFrame, wh: Warehouse, season: int) -> int:
-    """Replace one season's stored pitches; other seasons stay as they are."""
-    return replace_partition(stored.where(F.col("season") == season), wh.statcast_pitches, ["season"])
+def store_pitches(stored: DataFrame, wh: Warehouse, seasons: int | list[int]) -> int:
+    """Replace the given seasons' stored pitches; other seasons stay as they are."""
+    seasons = [seasons] if isinstance(seasons, int) else list(seasons)
+    return replace_partition(stored.where(F.col("season").isin(seasons)), wh.statcast_pitches,
+                             ["season"])
 
 
 def ingest_pitches_job(spark: SparkSession, pitch_feed: DataFrame, wh: Warehouse,
@@ -116,13 +118,15 @@ def ingest_pitches(spark: SparkSession, root: str, season: int | None = None) ->
 
 
 def build_rollups_job(spark: SparkSession, stored_pitches: DataFrame, wh: Warehouse,
-                      season: int) -> dict[str, int]:
-    """Refresh the three per-game rollups of one season from stored pitches.
+                      seasons: int | list[int]) -> dict[str, int]:
+    """Refresh the three per-game rollups of the given seasons from stored pitches.
 
-    The pitcher rollup is written first and read back for the bullpen rollup, so the pitch
-    table is scanned once for pitchers and teams together.
+    Pitcher and team rollups share one partial aggregate of the pitches; the pitcher rollup is
+    written first and read back for the bullpen rollup. All seasons go through one plan and
+    one dynamic partition overwrite per table.
     """
-    season_pitches = stored_pitches.where(F.col("season") == season)
+    seasons = [seasons] if isinstance(seasons, int) else list(seasons)
+    season_pitches = stored_pitches.where(F.col("season").isin(seasons))
     summary = rollups.pitch_side_summary(season_pitches)
     pitchers = rollups.pitcher_game_stats(season_pitches, summary)
     teams = rollups.team_game_stats(season_pitches, summary)
@@ -130,9 +134,12 @@ def build_rollups_job(spark: SparkSession, stored_pitches: DataFrame, wh: Wareho
     counts = {"pitcher_rollup": replace_partition(pitchers, wh.pitcher_game_stats, ["season"]),
               "team_rollup": replace_partition(teams, wh.team_game_stats, ["season"])}
     summary.unpersist()
-    stored = spark.read.parquet(wh.pitcher_game_stats).where(F.col("season") == season)
-    counts["bullpen_rollup"] = replace_partition(rollups.bullpen_game_stats(stored),
-                                                 wh.bullpen_game_stats, ["season"])
+    if counts["pitcher_rollup"]:
+        stored = spark.read.parquet(wh.pitcher_game_stats).where(F.col("season").isin(seasons))
+        counts["bullpen_rollup"] = replace_partition(rollups.bullpen_game_stats(stored),
+                                                     wh.bullpen_game_stats, ["season"])
+    else:
+        counts["bullpen_rollup"] = 0
     return counts
 
 
