@@ -28,6 +28,7 @@ MISSING = -1.0
 CALIB_FRAC = 0.25
 MIN_FIT_ROWS = 50
 P_LO, P_HI = 0.02, 0.98
+ROWS_PER_FIT_TASK = 250_000
 
 
 @dataclass(frozen=True)
@@ -135,8 +136,12 @@ def fit_win_model(train: DataFrame, params: TreeParams = TreeParams(),
 
     decided = train.where(F.col("home_win").isNotNull())
     split = calibration_split(decided).cache()
+    n_fit = split.where(F.col("slice") == "fit").count()
+    # Each boosting round is a pass over the fit rows; for game-level rows the per-task
+    # overhead dominates, so the rows are packed into as few tasks as their size allows.
     fit_rows = feature_vector(split.where(F.col("slice") == "fit"), features) \
-        .withColumn("label", F.col("home_win").cast("double"))
+        .withColumn("label", F.col("home_win").cast("double")) \
+        .coalesce(max(1, math.ceil(n_fit / ROWS_PER_FIT_TASK))).cache()
     gbt = GBTClassifier(maxIter=params.n_trees, stepSize=params.learning_rate,
                         maxDepth=params.max_depth, minInstancesPerNode=params.min_rows_per_leaf,
                         seed=params.seed, featuresCol="features", labelCol="label")
@@ -144,5 +149,6 @@ def fit_win_model(train: DataFrame, params: TreeParams = TreeParams(),
     calib = raw_score(trees, split.where(F.col("slice") == "calib"), features)
     xs, ys = isotonic_fit(calib, p="raw", y="home_win")
     calib_start = split.select("cutoff").first()[0]
+    fit_rows.unpersist()
     split.unpersist()
     return WinModel(trees, xs, np.clip(ys, P_LO, P_HI), calib_start, tuple(features))

@@ -59,7 +59,7 @@ def normalize_quotes(spark: SparkSession, root: str) -> DataFrame:
 def store_quotes(quotes: DataFrame, wh: Warehouse) -> int:
     """Append quote rows to the quote history, partitioned by pull day."""
     return _append(quotes.withColumn("pull_date", F.to_date("pulled_at")), wh.quotes,
-                   partition_cols=["pull_date"])
+                   partition_cols=["pull_date"], cluster=True)
 
 
 def append_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -107,7 +107,7 @@ def rematch_job(spark: SparkSession, wh: Warehouse, games_df: DataFrame,
         .withColumn("game_pk", F.coalesce(F.col("game_pk"), F.col("_new"))).drop("_new") \
         .select(*stored.columns).checkpoint(eager=True)
     n = fixed.count()
-    replace_partition(rewritten, wh.quotes, ["pull_date"])
+    replace_partition(rewritten, wh.quotes, ["pull_date"], cluster=True)
     return n
 
 

@@ -37,7 +37,22 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str | None =
     return spark.createDataFrame([], schema)
 
 
-def replace_partition(df: DataFrame, path: str, partition_cols: list[str] | str) -> int:
+def _clustered(df: DataFrame, cols: list[str], cluster: bool) -> DataFrame:
+    """With ``cluster``, gather each partition value's rows into one task before writing, so
+    every folder gets one file. Meant for many small partition values (a pull second, a pull
+    day), not for values that each hold a large share of the table.
+
+    The task count is given explicitly (the shuffle partition setting), so adaptive execution
+    keeps that many writers instead of merging them into a few that create every folder.
+    """
+    if not cluster:
+        return df
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *cols)
+
+
+def replace_partition(df: DataFrame, path: str, partition_cols: list[str] | str,
+                      cluster: bool = False) -> int:
     """Overwrite only the partitions present in the batch; other partitions stay as they are.
 
     An empty batch writes nothing and returns 0. Returns the number of rows written.
@@ -46,8 +61,8 @@ def replace_partition(df: DataFrame, path: str, partition_cols: list[str] | str)
     n = df.count()
     if n == 0:
         return 0
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*cols).parquet(path))
+    (_clustered(df, cols, cluster).write.mode("overwrite")
+       .option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path))
     return n
 
 
@@ -64,7 +79,7 @@ def replace_all(df: DataFrame, path: str, partition_cols: list[str] | None = Non
 
 
 def append_rows(df: DataFrame, path: str, schema: StructType | None = None,
-                partition_cols: list[str] | None = None) -> int:
+                partition_cols: list[str] | None = None, cluster: bool = False) -> int:
     """Append by column name with no de-duplication; an empty batch does nothing."""
     spark = df.sparkSession
     if schema is None and table_exists(spark, path):
@@ -74,9 +89,11 @@ def append_rows(df: DataFrame, path: str, schema: StructType | None = None,
     n = df.count()
     if n == 0:
         return 0
-    writer = df.write.mode("append")
     if partition_cols:
-        writer = writer.partitionBy(*partition_cols)
+        writer = _clustered(df, list(partition_cols), cluster).write.mode("append") \
+            .partitionBy(*partition_cols)
+    else:
+        writer = df.write.mode("append")
     writer.parquet(path)
     return n
 
@@ -153,4 +170,4 @@ def pull_id(ts: str = "pulled_at"):
 def snapshot_pulls(df: DataFrame, path: str, ts: str = "pulled_at") -> int:
     """Archive rows under one folder per pull second; replaying a pull rewrites only its folder."""
     out = df.withColumn("pull_id", pull_id(ts))
-    return replace_partition(out, path, ["pull_id"])
+    return replace_partition(out, path, ["pull_id"], cluster=True)
