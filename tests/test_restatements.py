@@ -30,11 +30,16 @@ def _jobs():
             params = list(inspect.signature(fn).parameters)
             if params[:2] != ["spark", "root"]:
                 continue
-            yield pytest.param(fn, getattr(mod, attr), id=f"{name}.{fn.__name__}")
+            for sf in SCALES.get(fn.__name__, ("sf0.001", "odd")):
+                yield pytest.param(fn, getattr(mod, attr), sf, id=f"{name}.{fn.__name__}-{sf}")
 
 
-@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
-@pytest.mark.parametrize("job,sql", list(_jobs()))
+# Jobs that need more rows than the tiniest scale holds (the calibration split needs at least
+# 50 fitting rows and fails below that).
+SCALES = {"calibration_split": ("sf0.01", "odd")}
+
+
+@pytest.mark.parametrize("job,sql,sf", list(_jobs()))
 def test_matches_restatement(spark, job, sql, sf):
     root = data_root(sf)
     assert_same(job(spark, root), sql, root)
