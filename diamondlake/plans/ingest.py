@@ -141,8 +141,13 @@ def replace_partition(spark: SparkSession, root: str) -> DataFrame:
     stored = pitches(spark, root)
     wh = Warehouse.fresh(spark)
     _replace_partition(rollups.team_game_stats(stored), wh.team_game_stats, ["season"])
+    # A game's rollup row carries the earliest season among its pitches, so the batch is built
+    # from every pitch of the games that touch the rewritten seasons, then keeps the rows that
+    # belong to those seasons.
     recent = stored.select("season").distinct().orderBy(F.desc("season")).limit(2)
-    batch = rollups.team_game_stats(stored.join(recent, "season", "left_semi"))
+    touched = stored.join(recent, "season", "left_semi").select("game_pk").distinct()
+    batch = rollups.team_game_stats(stored.join(touched, "game_pk", "left_semi")) \
+        .join(recent, "season", "left_semi")
     _replace_partition(batch, wh.team_game_stats, ["season"])
     return read_table(spark, wh.team_game_stats).select(*rollups.TEAM_GAME_COLUMNS)
 

@@ -60,7 +60,7 @@ def test_fit_beats_constant_and_stays_bounded(spark, fitted):
 def test_predictions_are_monotone_in_raw_score(spark, fitted):
     rows, _, cutoff, model = fitted
     scored = md.raw_score(model.trees, rows.where(F.col("game_date") >= F.lit(cutoff)))
-    out = model.predict(rows.where(F.col("game_date") >= F.lit(cutoff))) \
+    out = model.predict(rows.where(F.col("game_date") >= F.lit(cutoff))).select("game_pk", "p_home") \
         .join(scored.select("game_pk", "raw"), "game_pk").toPandas().sort_values("raw")
     assert (np.diff(out["p_home"].to_numpy()) >= -1e-12).all()
     assert out["p_home"].between(0.02, 0.98).all()
