@@ -131,11 +131,17 @@ class WinModel:
 
 def fit_win_model(train: DataFrame, params: TreeParams = TreeParams(),
                   features: Sequence[str] = FEATURES) -> WinModel:
-    """Boosted trees on the earlier rows, isotonic calibration on the last quarter."""
+    """Boosted trees on the earlier rows, isotonic calibration on the last quarter.
+
+    Fewer than MIN_FIT_ROWS decided training rows is an error.
+    """
     from pyspark.ml.classification import GBTClassifier
 
     decided = train.where(F.col("home_win").isNotNull())
-    split = calibration_split(decided).cache()
+    n_train = decided.count()
+    if n_train < MIN_FIT_ROWS:
+        raise TooFewRows(f"{n_train} training rows; at least {MIN_FIT_ROWS} are needed")
+    split = calibration_split(decided, min_fit_rows=1).cache()
     n_fit = split.where(F.col("slice") == "fit").count()
     # Each boosting round is a pass over the fit rows; for game-level rows the per-task
     # overhead dominates, so the rows are packed into as few tasks as their size allows.

@@ -72,3 +72,22 @@ def test_walk_forward_model_meets_quality_gate(spark):
     assert got["brier"] < 0.25
     assert got["log_loss"] < np.log(2)
     assert got["ece"] < 0.07
+
+
+def _synthetic_rows(spark, n):
+    # Made-up games for the test: dates one per row, alternating outcomes, random features.
+    rng = np.random.default_rng(3)
+    start = dt.date(2024, 4, 1)
+    rows = [(i, start + dt.timedelta(days=i), 2024, int(i % 2),
+             *[float(v) for v in rng.random(len(md.FEATURES))]) for i in range(n)]
+    schema = "game_pk bigint, game_date date, season int, home_win int, " + ", ".join(
+        f"{c} double" for c in md.FEATURES)
+    return spark.createDataFrame(rows, schema)
+
+
+def test_fit_needs_fifty_training_rows(spark):
+    with pytest.raises(md.TooFewRows):
+        md.fit_win_model(_synthetic_rows(spark, 49))
+    model = md.fit_win_model(_synthetic_rows(spark, 50), md.TreeParams(n_trees=5))
+    out = model.predict(_synthetic_rows(spark, 10)).toPandas()
+    assert out["p_home"].between(0.02, 0.98).all()
