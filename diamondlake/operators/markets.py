@@ -82,6 +82,7 @@ def market_code_map(team_codes: DataFrame) -> DataFrame:
 
 def map_market_teams(decoded: DataFrame, team_codes: DataFrame) -> DataFrame:
     """Own, home and away team ids from the decoded codes; unknown codes give NULL ids."""
+    # One row per market code: bounded by the number of teams, never by the quotes.
     codes = F.broadcast(market_code_map(team_codes))
     home_code = F.when(F.col("is_home"), F.col("own_code")).otherwise(F.col("other_code"))
     away_code = F.when(F.col("is_home"), F.col("other_code")).otherwise(F.col("own_code"))
