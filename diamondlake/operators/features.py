@@ -6,7 +6,7 @@ join to the games table; rollup rows without a game drop out.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from diamondlake.operators.trailing import frame_count, frame_ratio, trailing
@@ -78,3 +78,58 @@ def bullpen_form(bullpen_games: DataFrame, games: DataFrame, windows=BULLPEN_WIN
     rows = attach_game_order(bullpen_games, games)
     out = trailing(rows, ["team"], windows, _pitching_measures, strategy="plain")
     return out.select("game_pk", "team", "season", *feature_columns(PITCHING_MEASURES, windows))
+
+
+RECORD_GAMES = 10
+
+
+def team_game_sides(games: DataFrame) -> DataFrame:
+    """One row per game and side: the team, its runs and the opponent's (NULL until played)."""
+    sides = F.inline(F.array(
+        F.struct(F.lit("home").alias("side"), F.col("home_team_id").alias("team_id"),
+                 F.col("home_score").alias("runs_for"), F.col("away_score").alias("runs_against")),
+        F.struct(F.lit("away").alias("side"), F.col("away_team_id").alias("team_id"),
+                 F.col("away_score").alias("runs_for"), F.col("home_score").alias("runs_against"))))
+    return games.select("game_pk", "season", "game_date", "game_datetime", sides) \
+        .where(F.col("team_id").isNotNull())
+
+
+def rest_and_record(games: DataFrame, last: int = RECORD_GAMES) -> DataFrame:
+    """Per game and side: days since the team's previous played game, and its games, wins and
+    run differential over its last ``last`` played games before this one.
+
+    Only played games (both scores present) count, so a postponed or upcoming game neither
+    rests a team nor enters its record, but still gets the features going into it. The
+    last-``last`` totals are running totals before the game minus the running totals after
+    the team's (n - last)-th played game, found by an equi-join on (team, played count):
+    one ordered pass per team and no frame that depends on which rows were played.
+    """
+    sides = team_game_sides(games)
+    played = F.col("runs_for").isNotNull() & F.col("runs_against").isNotNull()
+    rows = sides.withColumns({
+        "_played": played.cast("int"),
+        "_win": (played & (F.col("runs_for") > F.col("runs_against"))).cast("int"),
+        "_rd": F.when(played, F.col("runs_for") - F.col("runs_against")).otherwise(F.lit(0)),
+        "_day": F.when(played, F.col("game_date")),
+    })
+    order = Window.partitionBy("team_id").orderBy(
+        F.col("game_date").asc_nulls_last(), F.col("game_datetime").asc_nulls_last(),
+        F.col("game_pk").asc(), F.col("side").asc())
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumns({
+        "_n": F.coalesce(F.sum("_played").over(before), F.lit(0)),
+        "_w": F.coalesce(F.sum("_win").over(before), F.lit(0)),
+        "_r": F.coalesce(F.sum("_rd").over(before), F.lit(0)),
+        "_prev_day": F.max("_day").over(before),
+    })
+    # Running totals just after each played game, keyed by the team's played count.
+    marks = rows.where(F.col("_played") == 1).select(
+        "team_id", (F.col("_n") + 1).alias("_k"), (F.col("_w") + F.col("_win")).alias("_w_k"),
+        (F.col("_r") + F.col("_rd")).alias("_r_k"))
+    out = rows.withColumn("_k", F.col("_n") - F.lit(last)).join(marks, ["team_id", "_k"], "left")
+    return out.select(
+        "game_pk", "team_id", "side", "season", "game_date",
+        F.date_diff(F.col("game_date"), F.col("_prev_day")).alias("rest_days"),
+        F.least(F.col("_n"), F.lit(last)).cast("int").alias(f"games_{last}"),
+        (F.col("_w") - F.coalesce(F.col("_w_k"), F.lit(0))).cast("int").alias(f"wins_{last}"),
+        (F.col("_r") - F.coalesce(F.col("_r_k"), F.lit(0))).cast("int").alias(f"run_diff_{last}"))
