@@ -7,7 +7,7 @@ needs one equi-join and no ranking over quotes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from diamondlake.functions.columns import new_york_hhmm, text_to_double
@@ -201,3 +201,52 @@ def latest_per_ticker(quotes: DataFrame, cols: list[str]) -> DataFrame:
     agg = quotes.groupBy("ticker").agg(
         F.max(F.struct("pulled_at", "landed_at", *rest)).alias("_r"))
     return agg.select("ticker", *[F.col(f"_r.{c}").alias(c) for c in ["pulled_at", "landed_at"] + rest])
+
+
+# Betting rules applied to each quote: the exchange's taker fee is ceil(0.07 * C * P * (1 - P))
+# dollars rounded up to the cent (makers pay 0.0175), the stake is a quarter of the Kelly
+# fraction (p - P) / (1 - P) capped at 5% of the bankroll, and a pick needs a model
+# probability of at least 0.55.
+TAKER_FEE_RATE = "0.07"
+MAKER_FEE_RATE = "0.0175"
+KELLY_FRACTION = 0.25
+MAX_RISK_PER_TRADE = 0.05
+MIN_CONFIDENCE = 0.55
+
+
+def order_fee(price: Column, contracts: int = 1, rate: str = TAKER_FEE_RATE) -> Column:
+    """Fee in dollars of ``contracts`` contracts at ``price``, rounded up to the cent.
+
+    Computed in decimals: in doubles, 100 contracts at 0.50 give 175.00000000000003 cents,
+    which rounds up to 176 instead of 175.
+    """
+    p = F.round(price, 4).cast("decimal(10,4)")
+    raw = F.lit(rate).cast("decimal(10,4)") * F.lit(contracts).cast("decimal(12,0)") * p \
+        * (F.lit(1).cast("decimal(10,4)") - p)
+    return (F.ceil(raw * F.lit(100)) / F.lit(100)).cast("decimal(18,2)")
+
+
+def quote_edge(quotes: DataFrame, probs: DataFrame, contracts: int = 1,
+               fee_rate: str = TAKER_FEE_RATE) -> DataFrame:
+    """Per matched quote with an ask strictly between 0 and 1: the model's probability for the
+    quoted team, the fee, the fee-adjusted edge, the Kelly fraction, the capped quarter-Kelly
+    stake and whether the stateless gates (confidence, positive Kelly) pass."""
+    rows = quotes.where(F.col("game_pk").isNotNull() & F.col("is_home").isNotNull()
+                        & (F.col("yes_ask") > 0) & (F.col("yes_ask") < 1)) \
+        .join(probs.select("game_pk", "p_home"), "game_pk")
+    p = F.when(F.col("is_home"), F.col("p_home")).otherwise(1 - F.col("p_home"))
+    price = F.round(F.col("yes_ask"), 4)
+    staged = rows.withColumns({"p_model": p, "price": price,
+                               "fee": order_fee(F.col("yes_ask"), contracts, fee_rate)})
+    fee_each = F.col("fee").cast("double") / F.lit(contracts)
+    kelly = (F.col("p_model") - F.col("price")) / (1 - F.col("price"))
+    out = staged.withColumns({
+        "edge": (F.col("p_model") - F.col("price")) - fee_each / (1 - F.col("price")),
+        "kelly": kelly,
+    })
+    stake = F.when(F.col("kelly") > 0, F.least(F.col("kelly") * KELLY_FRACTION,
+                                               F.lit(MAX_RISK_PER_TRADE))).otherwise(F.lit(0.0))
+    passes = (F.col("p_model") >= MIN_CONFIDENCE) & (F.col("kelly") > 0)
+    return out.withColumns({"stake_fraction": stake, "passes_gates": passes}).select(
+        "pulled_at", "ticker", "game_pk", "team_id", "is_home", "p_model", "price", "fee",
+        "edge", "kelly", "stake_fraction", "passes_gates")

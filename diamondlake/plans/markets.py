@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from diamondlake.operators import markets as mk
+from diamondlake.operators import ratings as rt
 from diamondlake.plans.common import GAMES_SQL, feed, games, with_views
 from diamondlake.plans.warehouse import Warehouse
 from diamondlake.sources.tables import append_rows as _append, replace_partition, snapshot_pulls
@@ -56,6 +57,13 @@ def normalize_quotes(spark: SparkSession, root: str) -> DataFrame:
     return quotes_from_feeds(spark, root)
 
 
+def quote_edge(spark: SparkSession, root: str, contracts: int = 1) -> DataFrame:
+    """Every matched quote priced against the Elo home-win probability of its game (which
+    uses only earlier games): fee, fee-adjusted edge, Kelly fraction and quarter-Kelly stake."""
+    return mk.quote_edge(quotes_from_feeds(spark, root), rt.elo_probabilities(games(spark, root)),
+                         contracts)
+
+
 def store_quotes(quotes: DataFrame, wh: Warehouse) -> int:
     """Append quote rows to the quote history, partitioned by pull day."""
     return _append(quotes.withColumn("pull_date", F.to_date("pulled_at")), wh.quotes,
