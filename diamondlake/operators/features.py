@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from diamondlake.operators.trailing import frame_count, frame_ratio, trailing
+from diamondlake.operators.trailing import (frame_count, frame_ratio, last_played_totals,
+                                           trailing)
 
 TEAM_WINDOWS = (30, 162)
 PITCHER_WINDOWS = (10, 35, 75)
@@ -99,37 +100,65 @@ def rest_and_record(games: DataFrame, last: int = RECORD_GAMES) -> DataFrame:
     run differential over its last ``last`` played games before this one.
 
     Only played games (both scores present) count, so a postponed or upcoming game neither
-    rests a team nor enters its record, but still gets the features going into it. The
-    last-``last`` totals are running totals before the game minus the running totals after
-    the team's (n - last)-th played game, found by an equi-join on (team, played count):
-    one ordered pass per team and no frame that depends on which rows were played.
+    rests a team nor enters its record, but still gets the features going into it.
     """
     sides = team_game_sides(games)
     played = F.col("runs_for").isNotNull() & F.col("runs_against").isNotNull()
-    rows = sides.withColumns({
-        "_played": played.cast("int"),
-        "_win": (played & (F.col("runs_for") > F.col("runs_against"))).cast("int"),
-        "_rd": F.when(played, F.col("runs_for") - F.col("runs_against")).otherwise(F.lit(0)),
-        "_day": F.when(played, F.col("game_date")),
-    })
-    order = Window.partitionBy("team_id").orderBy(
-        F.col("game_date").asc_nulls_last(), F.col("game_datetime").asc_nulls_last(),
-        F.col("game_pk").asc(), F.col("side").asc())
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumns({
-        "_n": F.coalesce(F.sum("_played").over(before), F.lit(0)),
-        "_w": F.coalesce(F.sum("_win").over(before), F.lit(0)),
-        "_r": F.coalesce(F.sum("_rd").over(before), F.lit(0)),
-        "_prev_day": F.max("_day").over(before),
-    })
-    # Running totals just after each played game, keyed by the team's played count.
-    marks = rows.where(F.col("_played") == 1).select(
-        "team_id", (F.col("_n") + 1).alias("_k"), (F.col("_w") + F.col("_win")).alias("_w_k"),
-        (F.col("_r") + F.col("_rd")).alias("_r_k"))
-    out = rows.withColumn("_k", F.col("_n") - F.lit(last)).join(marks, ["team_id", "_k"], "left")
+    order = [F.col("game_date").asc_nulls_last(), F.col("game_datetime").asc_nulls_last(),
+             F.col("game_pk").asc(), F.col("side").asc()]
+    out = last_played_totals(
+        sides, ["team_id"], order, played,
+        {"wins": (F.col("runs_for") > F.col("runs_against")).cast("int"),
+         "run_diff": F.col("runs_for") - F.col("runs_against")},
+        last, extra={"_prev_day": F.max(F.when(played, F.col("game_date")))})
     return out.select(
         "game_pk", "team_id", "side", "season", "game_date",
         F.date_diff(F.col("game_date"), F.col("_prev_day")).alias("rest_days"),
-        F.least(F.col("_n"), F.lit(last)).cast("int").alias(f"games_{last}"),
-        (F.col("_w") - F.coalesce(F.col("_w_k"), F.lit(0))).cast("int").alias(f"wins_{last}"),
-        (F.col("_r") - F.coalesce(F.col("_r_k"), F.lit(0))).cast("int").alias(f"run_diff_{last}"))
+        F.col("_games").cast("int").alias(f"games_{last}"),
+        F.col("wins").cast("int").alias(f"wins_{last}"),
+        F.col("run_diff").cast("int").alias(f"run_diff_{last}"))
+
+
+PARK_GAMES = 162
+
+
+def park_factor(games: DataFrame, venue_parks: DataFrame, team_codes: DataFrame,
+                last: int = PARK_GAMES) -> DataFrame:
+    """Per game at a known park: runs per game over the park's last ``last`` played games
+    before it, the home league's runs per game over all its played games on earlier dates,
+    and their ratio (above 1 favours hitters).
+
+    Renamed venues share a park_id, so a park's history spans its names. The league baseline
+    comes from per-(league, date) totals with running sums over dates, so it never sorts games.
+    Games on a NULL date sort after every dated game of their park and league.
+    """
+    parks = venue_parks.select("venue", "park_id")
+    league = team_codes.groupBy("team_id").agg(F.min("league_id").alias("league_id"))
+    played = F.col("home_score").isNotNull() & F.col("away_score").isNotNull()
+    rows = games.join(parks, "venue").join(
+        league.withColumnRenamed("team_id", "home_team_id"), "home_team_id", "left") \
+        .withColumn("_runs", F.col("home_score") + F.col("away_score"))
+    order = [F.col("game_date").asc_nulls_last(), F.col("game_datetime").asc_nulls_last(),
+             F.col("game_pk").asc()]
+    at_park = last_played_totals(rows, ["park_id"], order, played, {"runs": F.col("_runs")}, last)
+    # Every game date of a league is a row (unplayed games add zero), so the running totals
+    # over earlier dates serve each game by an equi-join.
+    per_day = rows.groupBy("league_id", "game_date").agg(
+        F.sum(F.when(played, F.col("_runs"))).alias("_day_runs"),
+        F.count(F.when(played, F.lit(1))).alias("_day_games"))
+    earlier = Window.partitionBy("league_id").orderBy(F.col("game_date").asc_nulls_last()) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    dates = per_day.select("league_id", "game_date",
+                           F.sum("_day_runs").over(earlier).alias("_lg_runs"),
+                           F.sum("_day_games").over(earlier).alias("_lg_games"))
+    # NULL-safe keys: a team missing from the codes or a game without a date still finds its row.
+    out = at_park.join(dates, at_park["league_id"].eqNullSafe(dates["league_id"])
+                       & at_park["game_date"].eqNullSafe(dates["game_date"]), "left") \
+        .drop(dates["league_id"]).drop(dates["game_date"])
+    park_rpg = F.try_divide(F.col("runs").cast("double"), F.col("_games").cast("double"))
+    league_rpg = F.try_divide(F.col("_lg_runs").cast("double"), F.col("_lg_games").cast("double"))
+    return out.select(
+        "game_pk", "park_id", "season", "game_date",
+        F.col("_games").cast("int").alias(f"park_games_{last}"),
+        park_rpg.alias(f"park_rpg_{last}"), league_rpg.alias("league_rpg"),
+        F.try_divide(park_rpg, league_rpg).alias("park_factor"))

@@ -85,3 +85,39 @@ def frame_count(spec: Window) -> Column:
 def frame_ratio(num: Column, den: Column, spec: Window) -> Column:
     """sum(num) / sum(den) over the frame; NULL when the frame is empty or sums to 0."""
     return F.try_divide(F.sum(num).over(spec).cast("double"), F.sum(den).over(spec).cast("double"))
+
+
+def last_played_totals(rows: DataFrame, entity: Sequence[str], order: Sequence[Column],
+                       played: Column, measures: dict[str, Column], n: int,
+                       extra: dict[str, Column] | None = None) -> DataFrame:
+    """Rows plus, for each measure, its total over the entity's last ``n`` played rows before
+    the row, and ``_games`` (how many played rows that covers, at most ``n``).
+
+    Rows that were not played (postponed, upcoming) add nothing but still get the totals
+    going into them. The totals are the running totals before the row minus the running
+    totals just after the entity's (k - n)-th played row, found by an equi-join on (entity,
+    played count), so one ordered pass per entity serves every row and the frame never
+    depends on which rows were played. ``extra`` adds further expressions over the frame of
+    all earlier rows (e.g. the last played date).
+    """
+    entity = list(entity)
+    names = list(measures)
+    staged = rows.withColumns({"_p": played.cast("int"),
+                               **{f"_m_{k}": F.when(played, v) for k, v in measures.items()}})
+    before = Window.partitionBy(*entity).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    running = {"_k": F.coalesce(F.sum("_p").over(before), F.lit(0))}
+    for k in names:
+        running[f"_c_{k}"] = F.coalesce(F.sum(f"_m_{k}").over(before), F.lit(0))
+    for k, expr in (extra or {}).items():
+        running[k] = expr.over(before)
+    staged = staged.withColumns(running)
+    marks = staged.where(F.col("_p") == 1).select(
+        *entity, (F.col("_k") + 1).alias("_k"),
+        *[(F.col(f"_c_{k}") + F.coalesce(F.col(f"_m_{k}"), F.lit(0))).alias(f"_at_{k}")
+          for k in names])
+    out = staged.withColumn("_k0", F.col("_k")).withColumn("_k", F.col("_k") - F.lit(n)) \
+        .join(marks, [*entity, "_k"], "left")
+    totals = {k: F.col(f"_c_{k}") - F.coalesce(F.col(f"_at_{k}"), F.lit(0)) for k in names}
+    totals["_games"] = F.least(F.col("_k0"), F.lit(n))
+    drop = ["_p", "_k", "_k0", *[f"_{t}_{k}" for k in names for t in ("m", "c", "at")]]
+    return out.withColumns(totals).drop(*drop)
