@@ -2,8 +2,9 @@
 
 For each game of the slate date: teams and start time, the lineup card (probable pitchers and
 lineup sizes), both teams' trailing 30-game batting form and both probable starters' trailing
-10-game form going into the game, the Elo home-win probability, and the latest quotes of the
-home and away win markets with the edge of Elo over the home ask.
+10-game form going into the game, each side's rest days and last-10 record, the park's run
+factor, the Elo home-win probability, and the latest quotes of the home and away win markets
+with the edge of Elo over the home ask.
 
 Form going into a game that has not been played yet comes from the same trailing operators as
 the stored features: a placeholder row with no measures is added for each slate team and
@@ -40,8 +41,10 @@ def _with_placeholders(rows: DataFrame, wanted: DataFrame, keys: list[str]) -> D
 
 
 def slate_card(games_df: DataFrame, cards: DataFrame, pitch_rows: DataFrame, pulls: DataFrame,
-               team_codes: DataFrame, date: dt.date) -> DataFrame:
+               team_codes: DataFrame, date: dt.date,
+               venue_parks: DataFrame | None = None) -> DataFrame:
     slate = games_df.where(F.col("game_date") == F.lit(date))
+    history = games_df.where(F.col("game_date") <= F.lit(date))
     day_cards = normalize_lineups(cards.where(F.col("game_date") == F.lit(date)))
     lineup = day_cards.groupBy("game_pk").agg(
         F.max(F.when((F.col("side") == "home") & F.col("is_probable_pitcher"),
@@ -96,14 +99,22 @@ def slate_card(games_df: DataFrame, cards: DataFrame, pitch_rows: DataFrame, pul
             F.max(F.when(F.col("side") == side, F.col(c))).alias(f"{side}_{name}")
             for side in ("home", "away") for c, name in cols.items()])
 
+    rest = feat.rest_and_record(history).where(F.col("game_date") == F.lit(date))
+
     card = slate.select("game_pk", "game_date", "game_datetime", "status", "venue", "home_team",
                         "away_team", "home_team_id", "away_team_id") \
         .join(lineup, "game_pk", "left") \
         .join(pivot(team_side, {"k_pct_30": "k_pct_30", "xwoba_30": "xwoba_30"}), "game_pk", "left") \
         .join(pivot(sp_side, {"k_pct_10": "sp_k_pct_10", "avg_velo_10": "sp_avg_velo_10"}),
               "game_pk", "left") \
+        .join(pivot(rest, {"rest_days": "rest_days", "wins_10": "wins_10",
+                           "run_diff_10": "run_diff_10"}), "game_pk", "left") \
         .join(elo, "game_pk", "left") \
         .join(book, "game_pk", "left")
+    if venue_parks is not None:
+        parks = feat.park_factor(history, venue_parks, team_codes) \
+            .where(F.col("game_date") == F.lit(date)).select("game_pk", "park_factor")
+        card = card.join(parks, "game_pk", "left")
     return card.withColumn("home_edge", F.col("elo_p_home") - F.col("home_yes_ask"))
 
 
@@ -112,4 +123,5 @@ def live_slate_card(spark: SparkSession, root: str, date: dt.date | None = None)
     cards = feed(spark, root, "lineup_cards")
     date = date if date is not None else latest_value(cards, "game_date")
     return slate_card(games(spark, root), cards, pitches(spark, root),
-                      feed(spark, root, "market_pulls"), feed(spark, root, "team_codes"), date)
+                      feed(spark, root, "market_pulls"), feed(spark, root, "team_codes"), date,
+                      feed(spark, root, "venue_parks"))

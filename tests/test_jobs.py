@@ -81,3 +81,5 @@ def test_slate_card_has_one_row_per_game_of_the_day(spark):
         F.max(F.abs(F.col("home_edge") - (F.col("elo_p_home") - F.col("home_yes_ask"))))).first()[0]
     assert gap is None or gap < 1e-12
     assert card.where(~F.col("elo_p_home").between(0, 1)).count() == 0
+    assert {"home_rest_days", "away_wins_10", "home_run_diff_10", "park_factor"} <= set(card.columns)
+    assert card.where((F.col("home_rest_days") < 0) | (F.col("away_wins_10") > 10)).count() == 0
