@@ -2,21 +2,23 @@
 
 Text repeats its words far more often than it brings new ones. So a task looks up each piece in a
 dictionary and asks the tokenizers library only about the new ones. The memo lives in the Python
-worker and serves all its tasks; it starts afresh once it holds ``MEMO_PIECES`` pieces, which
-bounds memory and changes no result.
+worker and serves all its tasks; it starts afresh once it holds ``MEMO_PIECES`` pieces or
+``MEMO_CHARS`` characters, which bounds memory and changes no result.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Sequence
 from functools import lru_cache
 from itertools import repeat
 
 import numpy as np
+from tokenizers import Tokenizer, pre_tokenizers
 
 MEMO_PIECES = 1_000_000
-LONG_PIECE = 256
+MEMO_CHARS = 50_000_000
 
 
 class Memo:
@@ -28,11 +30,12 @@ class Memo:
 
     def clear(self) -> None:
         self.index: dict[str, int] = {}
+        self.chars = 0
         self.counts = np.zeros(1024, dtype=np.int64)
 
     def rows(self, pieces: Sequence[str]) -> np.ndarray:
         """The row of each piece. Rows hold until the next call."""
-        if len(self.index) > MEMO_PIECES:
+        if len(self.index) > MEMO_PIECES or self.chars > MEMO_CHARS:
             self.clear()
         found = np.fromiter(map(self.index.get, pieces, repeat(-1)), dtype=np.int64,
                             count=len(pieces))
@@ -42,6 +45,7 @@ class Memo:
             base = len(self.index)
             self.add(base, new)
             self.index.update(zip(new, range(base, base + len(new))))
+            self.chars += sum(map(len, new))
             found[missing] = np.fromiter((self.index[pieces[i]] for i in missing.tolist()),
                                          dtype=np.int64, count=len(missing))
         return found
@@ -99,10 +103,53 @@ def read_definition(path: str) -> str:
 @lru_cache(maxsize=4)
 def load_tokenizer(definition: str):
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark gives a task one core
-    from tokenizers import Tokenizer
-
     return Tokenizer.from_str(definition)
 
 
 def special_strings(tokenizer) -> list[str]:
     return [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+
+
+# A word of Latin letters and the ASCII symbols behind it: every pre-tokenizer here parts the two.
+_WORD = re.compile(r"( ?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-įı-ɏ]+)([!-/:-@\[-`{-~]*)\Z")
+
+
+class PieceEncoder:
+    """Ids of text pieces, exactly as the tokenizer gives them for each piece alone.
+
+    Most pieces are a Latin word with symbols behind it. These two parts repeat far more than the
+    pieces do, so each is merged once and kept. Every other piece goes through the whole tokenizer.
+    """
+
+    def __init__(self, tokenizer, lower_case: bool = False):
+        self.tokenizer, self.lower_case = tokenizer, lower_case
+        self.parts: dict[str, list[int]] = {"": []}
+        cut = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters: dict[int, str] = {}  # the byte-level alphabet, as the library has it
+        for code in range(0x20, 0x250):
+            self.letters.update(zip(chr(code).encode(), cut.pre_tokenize_str(chr(code))[0][0]))
+
+    def part(self, text: str) -> list[int]:
+        found = self.parts.get(text)
+        if found is None:
+            symbols = text.encode().decode("latin-1").translate(self.letters)
+            found = self.parts[text] = [t.id for t in self.tokenizer.model.tokenize(symbols)]
+        return found
+
+    def encode(self, pieces: list[str]) -> list[list[int]]:
+        if len(self.parts) > MEMO_PIECES:
+            self.parts = {"": []}
+        ids: list[list[int]] = []
+        rest = []
+        for i, piece in enumerate(pieces):
+            match = _WORD.match(piece.lower() if self.lower_case else piece)
+            if match:
+                ids.append(self.part(match[1]) + self.part(match[2]))
+            else:
+                ids.append([])
+                rest.append(i)
+        whole = self.tokenizer.encode_batch_fast([pieces[i] for i in rest],
+                                                 add_special_tokens=False)
+        for i, encoding in zip(rest, whole):
+            ids[i] = encoding.ids
+        return ids

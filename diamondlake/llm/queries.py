@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from diamondlake.llm import (blocknames, decontaminate, langid, licenses, mixing, neardups,
-                             tokencount, tokenfile)
+                             substrings, tokencount, tokenfile)
 from diamondlake.session import scratch_path
 
 
@@ -67,3 +67,8 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Documents that hold benchmark items."""
     return decontaminate.find_items(_documents(spark, root),
                                     spark.read.parquet(f"{root}/benchmark.parquet"))
+
+
+def repeated_substrings(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that stand elsewhere too."""
+    return substrings.remove_repeats(_documents(spark, root))

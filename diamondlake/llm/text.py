@@ -8,7 +8,7 @@ slice is ``SLICE_BYTES`` long or one longer row.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -50,6 +50,15 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h
 
 
+def prefix_hashes(data: np.ndarray) -> Callable[..., np.ndarray]:
+    """A function of (starts, lengths) that hashes these ranges of ``data``."""
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _power_table(_BASE, len(data)),
+              out=sums[1:])
+    inverse = _power_table(_INVERSE, len(data))
+    return lambda starts, lengths: mix((sums[starts + lengths] - sums[starts]) * inverse[starts])
+
+
 class Words(NamedTuple):
     """Words of some rows: per word its row, byte range and hash; per row its first word."""
 
@@ -95,10 +104,7 @@ def scan_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     after[offsets[1:][offsets[1:] > 0] - 1] = False
     start = np.flatnonzero(inside & ~before)
     end = np.flatnonzero(inside & ~after) + 1
-    sums = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum((_FOLD[data].astype(np.uint64) + np.uint64(1)) * _power_table(_BASE, n),
-              out=sums[1:])
-    hashes = mix((sums[end] - sums[start]) * _power_table(_INVERSE, n)[start]) if n else sums[:0]
+    hashes = prefix_hashes(_FOLD[data])(start, end - start)
     first = np.searchsorted(start, offsets)
     row = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
     return Words(row, start, end, hashes, first)

@@ -17,13 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from diamondlake.llm.pieces import Memo, load_tokenizer, read_definition
+from diamondlake.llm.pieces import Memo, PieceEncoder, load_tokenizer, read_definition
 from diamondlake.llm.text import text_slices
 
 # str.split() also cuts at these separators, which the tokenizer counts as symbols.
 _SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
 _SPACE = re.compile(r"(?:(?![\x1c-\x1f])\s)+")
-_LONGEST_SINGLE = 64
 
 
 def single_tokens(tokenizer) -> frozenset[str]:
@@ -46,14 +45,12 @@ _memos: dict[str, Memo] = {}
 
 def _memo(definition: str, singles: frozenset[str]) -> Memo:
     if definition not in _memos:
-        tokenizer = load_tokenizer(definition)
+        encoder = PieceEncoder(load_tokenizer(definition), lower_case=True)
 
         def compute(words: list[str]) -> np.ndarray:
             counts = np.ones(len(words), dtype=np.int64)
             rest = [i for i, w in enumerate(words) if w not in singles]
-            found = tokenizer.encode_batch_fast([words[i] for i in rest],
-                                                add_special_tokens=False)
-            counts[rest] = [len(e.ids) for e in found]
+            counts[rest] = list(map(len, encoder.encode([words[i] for i in rest])))
             return counts
 
         _memos[definition] = Memo(compute)

@@ -27,7 +27,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from diamondlake.llm.pieces import IdMemo, load_tokenizer, read_definition, special_strings
+from diamondlake.llm.pieces import (IdMemo, PieceEncoder, load_tokenizer, read_definition,
+                                    special_strings)
 from diamondlake.llm.text import text_slices
 
 BLOCK_TOKENS = 1 << 20
@@ -66,13 +67,7 @@ _memos: dict[str, IdMemo] = {}
 
 def _memo(definition: str) -> IdMemo:
     if definition not in _memos:
-        tokenizer = load_tokenizer(definition)
-
-        def compute(pieces: list[str]) -> list[list[int]]:
-            found = tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-            return [encoding.ids for encoding in found]
-
-        _memos[definition] = IdMemo(compute)
+        _memos[definition] = IdMemo(PieceEncoder(load_tokenizer(definition)).encode)
     return _memos[definition]
 
 
