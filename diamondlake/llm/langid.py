@@ -81,7 +81,9 @@ def _step(h: np.ndarray, code: np.ndarray) -> np.ndarray:
 
 
 def letters(word: str) -> str:
-    return _NOT_LETTERS.sub("", word).lower()
+    found = _NOT_LETTERS.sub("", word).lower()
+    # Figures such as ² are left over.
+    return found if found.isalpha() else "".join(filter(str.isalpha, found))
 
 
 class Lattice(NamedTuple):
