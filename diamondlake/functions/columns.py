@@ -38,15 +38,15 @@ def strip_whitespace(col: str | Column) -> Column:
 
 
 def casefold(col: str | Column) -> Column:
-    """Full case folding approximated as lower(upper(x)), which maps ß to ss."""
+    """Lower case with ß and ẞ as ss, so that spellings in capitals match."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.lower(F.upper(c))
+    return F.replace(F.lower(c), F.lit("ß"), F.lit("ss"))
 
 
 def strip_markup_tags(col: str | Column) -> Column:
     """Remove every tag: a '<' up to the next '>'. NULL stays NULL."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, "<[^>]+>", "")
+    return F.regexp_replace(c, "<[^>]*>", "")
 
 
 def parse_iso_utc(col: str | Column) -> Column:

@@ -135,15 +135,15 @@ def park_factor(games: DataFrame, venue_parks: DataFrame, team_codes: DataFrame,
     parks = venue_parks.select("venue", "park_id")
     league = team_codes.groupBy("team_id").agg(F.min("league_id").alias("league_id"))
     played = F.col("home_score").isNotNull() & F.col("away_score").isNotNull()
-    rows = games.join(parks, "venue").join(
-        league.withColumnRenamed("team_id", "home_team_id"), "home_team_id", "left") \
-        .withColumn("_runs", F.col("home_score") + F.col("away_score"))
+    in_league = games.join(league.withColumnRenamed("team_id", "home_team_id"), "home_team_id",
+                           "left").withColumn("_runs", F.col("home_score") + F.col("away_score"))
+    rows = in_league.join(parks, "venue")
     order = [F.col("game_date").asc_nulls_last(), F.col("game_datetime").asc_nulls_last(),
              F.col("game_pk").asc()]
     at_park = last_played_totals(rows, ["park_id"], order, played, {"runs": F.col("_runs")}, last)
-    # Every game date of a league is a row (unplayed games add zero), so the running totals
+    # The baseline counts games at unknown venues too. Every game date of a league is a row (unplayed games add zero), so the running totals
     # over earlier dates serve each game by an equi-join.
-    per_day = rows.groupBy("league_id", "game_date").agg(
+    per_day = in_league.groupBy("league_id", "game_date").agg(
         F.sum(F.when(played, F.col("_runs"))).alias("_day_runs"),
         F.count(F.when(played, F.lit(1))).alias("_day_games"))
     earlier = Window.partitionBy("league_id").orderBy(F.col("game_date").asc_nulls_last()) \

@@ -159,17 +159,22 @@ def team_crosswalk(standings_flat: DataFrame, games: DataFrame, pitch_feed: Data
         .select("season", "team_id", "team_name", "statcast_abbr", "fangraphs_abbr")
 
 
+NAMED_OFFENDERS = 50
+
+
+def fail_on(offenders: DataFrame, what: str) -> None:
+    """Fail if there are any offenders, with their number and the first of them."""
+    first = offenders.orderBy(*offenders.columns).take(NAMED_OFFENDERS)
+    if first:
+        named = "; ".join(" ".join(f"{k} {v}" for k, v in r.asDict().items()) for r in first)
+        raise DimensionDrift(f"{what} ({offenders.count()} in all): {named}")
+
+
 def check_crosswalk(crosswalk: DataFrame, drift: DataFrame) -> None:
     """Fail, naming the offenders, on unknown teams or leaderboard drift."""
-    unknown = [r["team_id"] for r in crosswalk.where(F.col("fangraphs_abbr").isNull())
-               .select("team_id").distinct().limit(50).collect()]
-    if unknown:
-        raise DimensionDrift(f"teams without a leaderboard abbreviation: {sorted(unknown)}")
-    offenders = drift.limit(50).collect()
-    if offenders:
-        named = ", ".join(f"team {r['team_id']} season {r['season']} expects {r['board_abbr']}"
-                          for r in offenders)
-        raise DimensionDrift(f"leaderboard drift: {named}")
+    unknown = crosswalk.where(F.col("fangraphs_abbr").isNull()).select("team_id").distinct()
+    fail_on(unknown, "teams without a leaderboard abbreviation")
+    fail_on(drift.select("season", "team_id", "board_abbr"), "leaderboard drift")
 
 
 # ---------------------------------------------------------------- venues
@@ -190,7 +195,5 @@ PARK_COLUMNS = ["venue", "park_id", "park_name", "lat", "lon", "elevation_ft", "
 
 def park_reference(games: DataFrame, venue_parks: DataFrame) -> DataFrame:
     """Every regular-season venue with its park and park facts; fails on unmapped venues."""
-    missing = [r["venue"] for r in unmapped_venues(games, venue_parks).limit(50).collect()]
-    if missing:
-        raise DimensionDrift(f"venues without a park: {sorted(missing)}")
+    fail_on(unmapped_venues(games, venue_parks), "venues without a park")
     return regular_season_venues(games).join(venue_parks, "venue", "inner").select(*PARK_COLUMNS)

@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from diamondlake.operators.evaluation import isotonic_apply, isotonic_fit
 
 SIDE_MEASURES = ("n_games_30", "k_pct_30", "bb_pct_30", "xwoba_30")
-FEATURES = tuple(f"{side}_{m}" for side in ("home", "away") for m in SIDE_MEASURES)
+FORM_FEATURES = tuple(f"{side}_{m}" for side in ("home", "away") for m in SIDE_MEASURES)
+# The Elo home-win probability before the game sums up all earlier results.
+FEATURES = (*FORM_FEATURES, "elo_home")
 
 # Stand-in for a missing feature: every measure is a count or a rate >= 0, so trees can split
 # missing values off on their own.
@@ -28,7 +30,6 @@ MISSING = -1.0
 CALIB_FRAC = 0.25
 MIN_FIT_ROWS = 50
 P_LO, P_HI = 0.02, 0.98
-ROWS_PER_FIT_TASK = 250_000
 
 
 @dataclass(frozen=True)
@@ -63,7 +64,7 @@ def training_rows(games: DataFrame, team_form: DataFrame, crosswalk: DataFrame)
                                 *[F.col(m).alias(f"{side}_{m}") for m in SIDE_MEASURES])
         out = out.join(abbr, ["season", f"{side}_team_id"], "left") \
             .join(side_form, ["game_pk", f"{side}_abbr"], "left")
-    return out.select("game_pk", "game_date", "season", "home_win", *FEATURES)
+    return out.select("game_pk", "game_date", "season", "home_win", *FORM_FEATURES)
 
 
 def time_index(rows: DataFrame, date: str = "game_date", key: str = "game_pk") -> DataFrame:
@@ -142,12 +143,8 @@ def fit_win_model(train: DataFrame, params: TreeParams = TreeParams(),
     if n_train < MIN_FIT_ROWS:
         raise TooFewRows(f"{n_train} training rows; at least {MIN_FIT_ROWS} are needed")
     split = calibration_split(decided, min_fit_rows=1).cache()
-    n_fit = split.where(F.col("slice") == "fit").count()
-    # Each boosting round is a pass over the fit rows; for game-level rows the per-task
-    # overhead dominates, so the rows are packed into as few tasks as their size allows.
     fit_rows = feature_vector(split.where(F.col("slice") == "fit"), features) \
-        .withColumn("label", F.col("home_win").cast("double")) \
-        .coalesce(max(1, math.ceil(n_fit / ROWS_PER_FIT_TASK))).cache()
+        .withColumn("label", F.col("home_win").cast("double")).cache()
     gbt = GBTClassifier(maxIter=params.n_trees, stepSize=params.learning_rate,
                         maxDepth=params.max_depth, minInstancesPerNode=params.min_rows_per_leaf,
                         seed=params.seed, featuresCol="features", labelCol="label")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -169,40 +170,34 @@ def strip_markup(board: DataFrame, cols: tuple[str, ...] = ("team",)) -> DataFra
     return out
 
 
-# Symbol spellings used when leaderboard headers become column names.
-_SYMBOL_WORDS = (("+", "_plus"), ("%", "_pct"), ("/", "_per_"), ("-", "_minus"))
-
-
-def safe_column_name(raw: str) -> str:
-    """A leaderboard header as a safe snake-case name: 'wRC+' -> 'wrc_plus', '1B' -> '_1b'."""
-    name = raw
-    for sym, word in _SYMBOL_WORDS:
-        name = name.replace(sym, word)
-    name = re.sub(r"[^0-9A-Za-z]+", "_", name).strip("_").lower()
-    if name and name[0].isdigit():
-        name = "_" + name
-    # A header made only of punctuation still needs a name a Parquet file can hold.
-    return name or "unnamed"
-
-
-def unique_column_names(raw_names: list[str]) -> list[str]:
-    """Safe names, with repeats numbered _1, _2, ... until every name is unique."""
-    out: list[str] = []
-    taken: set[str] = set()
-    for raw in raw_names:
-        base = safe_column_name(raw)
-        name, i = base, 0
-        while name in taken:
-            i += 1
-            name = f"{base}_{i}"
-        taken.add(name)
-        out.append(name)
-    return out
+# What the symbols of leaderboard headers stand for.
+HEADER_SYMBOLS = {"%": "pct", "+": "plus", "/": "per", "-": "less"}
+
+
+def column_names(headers: list[str]) -> list[str]:
+    """Snake-case names for leaderboard headers, unique and safe for a Parquet file.
+
+    Names that several headers would share get their position in the table, counted from 1.
+    """
+    names = []
+    for header in headers:
+        words = re.findall(r"[^\W_]+|[%+/-]", header, flags=re.ASCII)
+        name = "_".join(HEADER_SYMBOLS.get(word, word.lower()) for word in words) or "column"
+        names.append(f"n_{name}" if name[0].isdigit() else name)
+    uses = Counter(names)
+    taken = {name for name in names if uses[name] == 1}
+    for at, name in enumerate(names):
+        if uses[name] > 1:
+            names[at] = f"{name}_{at + 1}"
+            while names[at] in taken:
+                names[at] += "_"
+            taken.add(names[at])
+    return names
 
 
 def normalize_team_seasons(board: DataFrame, season: int | None = None) -> DataFrame:
     """A wide leaderboard with safe unique names; ``season`` overrides the season column."""
-    out = board.toDF(*unique_column_names(board.columns))
+    out = board.toDF(*column_names(board.columns))
     if season is not None:
         out = out.withColumn("season", F.lit(season).cast("int"))
     return out

@@ -11,6 +11,7 @@ game_pk). A parameter grid multiplies the groups, not the work per group, so a s
 
 from __future__ import annotations
 
+from itertools import count
 from collections.abc import Sequence
 
 import numpy as np
@@ -76,7 +77,7 @@ def elo_walk(games: pd.DataFrame, k: float = ELO_K, home_adv: float = ELO_HOME_A
     return out
 
 
-def team_components(games: DataFrame, max_rounds: int = 64, checkpoint_every: int = 8) -> DataFrame:
+def team_components(games: DataFrame, checkpoint_every: int = 8) -> DataFrame:
     """(team_id, component): teams linked by any chain of games share the smallest team id.
 
     Min-label propagation: each round every team takes the smallest label among itself and its
@@ -91,7 +92,7 @@ def team_components(games: DataFrame, max_rounds: int = 64, checkpoint_every: in
         .distinct().cache()
     labels = edges.groupBy(F.col("a").alias("team_id")) \
         .agg(F.least(F.col("a"), F.min("b")).alias("component")).cache()
-    for rnd in range(1, max_rounds + 1):
+    for rnd in count(1):
         offers = edges.join(labels.withColumnRenamed("team_id", "a"), "a") \
             .select(F.col("b").alias("team_id"), F.col("component").alias("_offer"))
         nxt = labels.join(offers.groupBy("team_id").agg(F.min("_offer").alias("_offer")),
@@ -105,7 +106,6 @@ def team_components(games: DataFrame, max_rounds: int = 64, checkpoint_every: in
         if not moved:
             edges.unpersist()
             return labels
-    raise RuntimeError(f"team components did not settle in {max_rounds} rounds")
 
 
 def elo_input(games: DataFrame) -> DataFrame:

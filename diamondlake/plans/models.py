@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from diamondlake.operators import evaluation as ev
 from diamondlake.operators import models as md
+from diamondlake.operators.ratings import elo_probabilities
 from diamondlake.plans.common import GAMES_SQL, games, with_views
 from diamondlake.plans.identity import team_crosswalk_rows
 from diamondlake.plans.pitching import team_form
 from diamondlake.plans.warehouse import Warehouse
+from diamondlake.sources.tables import table_exists
 
 N_SPLITS = 5
 MIN_TRAIN_FRAC = 0.3
@@ -25,6 +27,12 @@ def training_rows(spark: SparkSession, root: str) -> DataFrame:
                             team_crosswalk_rows(spark, root))
 
 
+def model_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Training rows with the Elo home-win probability before each game."""
+    elo = elo_probabilities(games(spark, root)).select("game_pk", F.col("p_home").alias("elo_home"))
+    return training_rows(spark, root).join(elo, "game_pk", "left")
+
+
 def training_frame(spark: SparkSession, root: str) -> DataFrame:
     """Per game: date, home-win label and both teams' trailing 30-game form."""
     return training_rows(spark, root).select(
@@ -57,6 +65,18 @@ def store_model(spark: SparkSession, model: md.WinModel, wh: Warehouse) -> str:
     return path
 
 
+def load_model(spark: SparkSession, cutoff: dt.date, wh: Warehouse) -> md.WinModel | None:
+    """The model stored for a cutoff date, or None."""
+    path = f"{wh.models}/cutoff={cutoff}"
+    if not table_exists(spark, f"{path}/knots"):
+        return None
+    from pyspark.ml.classification import GBTClassificationModel
+
+    knots = spark.read.parquet(f"{path}/knots").orderBy("raw", "p_home").toPandas()
+    return md.WinModel(GBTClassificationModel.load(f"{path}/trees"), knots["raw"].to_numpy(),
+                       knots["p_home"].to_numpy(), None, cutoff=cutoff)
+
+
 def fit_job(spark: SparkSession, rows: DataFrame, cutoff: dt.date,
             wh: Warehouse | None = None) -> md.WinModel:
     """Fit on the decided rows before ``cutoff`` and store the model when a warehouse is given."""
@@ -70,7 +90,7 @@ def fit_job(spark: SparkSession, rows: DataFrame, cutoff: dt.date,
 
 def fit_win_model(spark: SparkSession, root: str, cutoff: dt.date | None = None) -> DataFrame:
     """Fit on games before the cutoff and give each later decided game its probability."""
-    rows = training_rows(spark, root).cache()
+    rows = model_rows(spark, root).cache()
     decided = rows.where(F.col("home_win").isNotNull())
     cutoff = cutoff or default_cutoff(decided)
     model = fit_job(spark, rows, cutoff, Warehouse.fresh(spark))
@@ -78,12 +98,17 @@ def fit_win_model(spark: SparkSession, root: str, cutoff: dt.date | None = None)
     return model.predict(later).select("game_pk", "p_home")
 
 
-def predict_home_win(spark: SparkSession, root: str, cutoff: dt.date | None = None) -> DataFrame:
-    """Every game (any status) from the cutoff on, scored by the model fitted before it."""
-    rows = training_rows(spark, root).cache()
+def predict_home_win(spark: SparkSession, root: str, cutoff: dt.date | None = None,
+                     wh: Warehouse | None = None) -> DataFrame:
+    """Every game (any status) from the cutoff on, scored by the model fitted before it.
+
+    A model that ``wh`` holds for the cutoff is used; otherwise one is fitted and stored there.
+    """
+    rows = model_rows(spark, root).cache()
     decided = rows.where(F.col("home_win").isNotNull())
     cutoff = cutoff or default_cutoff(decided)
-    model = fit_job(spark, rows, cutoff, Warehouse.fresh(spark))
+    wh = wh or Warehouse.fresh(spark)
+    model = load_model(spark, cutoff, wh) or fit_job(spark, rows, cutoff, wh)
     return model.predict(rows.where(F.col("game_date") >= F.lit(cutoff))).select("game_pk",
                                                                                "p_home")
 
@@ -117,7 +142,7 @@ def walk_forward_predictions(spark: SparkSession, rows: DataFrame, n_splits: int
 
 def walk_forward_model(spark: SparkSession, root: str) -> DataFrame:
     """Pooled n, Brier, log loss and calibration error of the model over all test folds."""
-    rows = training_rows(spark, root).cache()
+    rows = model_rows(spark, root).cache()
     pred = walk_forward_predictions(spark, rows).cache()
     return ev.evaluate(pred)
 

@@ -16,16 +16,12 @@ class SchemaMismatch(ValueError):
     """A batch carries columns that the stored table does not have."""
 
 
-class EmptyBatch(ValueError):
-    pass
-
-
 def table_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")) or (
-        fs.exists(jpath) and len(fs.listStatus(jpath)) > 0)
+    return fs.exists(jpath) and any(not f.getPath().getName().startswith(("_", "."))
+                                    for f in fs.listStatus(jpath))
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
@@ -37,6 +33,25 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str | None =
     return spark.createDataFrame([], schema)
 
 
+def _write_counted(df: DataFrame, path: str, mode: str, partition_cols: list[str] | None = None,
+                   cluster: bool = False, overwrite: str = "static") -> int:
+    """Write a batch, unless it is empty, and return its number of rows.
+
+    The batch is kept while it is counted and written, so its plan runs once.
+    """
+    df = df.persist()
+    try:
+        n = df.count()
+        if n:
+            writer = _clustered(df, partition_cols or [], cluster).write.mode(mode) \
+                .option("partitionOverwriteMode", overwrite)
+            writer = writer.partitionBy(*partition_cols) if partition_cols else writer
+            writer.parquet(path)
+        return n
+    finally:
+        df.unpersist()
+
+
 def _clustered(df: DataFrame, cols: list[str], cluster: bool) -> DataFrame:
     """With ``cluster``, gather each partition value's rows into one task before writing, so
     every folder gets one file. Meant for many small partition values (a pull second, a pull
@@ -58,24 +73,12 @@ def replace_partition(df: DataFrame, path: str, partition_cols: list[str] | str,
     An empty batch writes nothing and returns 0. Returns the number of rows written.
     """
     cols = [partition_cols] if isinstance(partition_cols, str) else list(partition_cols)
-    n = df.count()
-    if n == 0:
-        return 0
-    (_clustered(df, cols, cluster).write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path))
-    return n
+    return _write_counted(df, path, "overwrite", cols, cluster, overwrite="dynamic")
 
 
 def replace_all(df: DataFrame, path: str, partition_cols: list[str] | None = None) -> int:
     """Replace the whole table, unless the batch is empty: then the old table stays and 0 is returned."""
-    if df.isEmpty():
-        return 0
-    n = df.count()
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    if partition_cols:
-        writer = writer.partitionBy(*partition_cols)
-    writer.parquet(path)
-    return n
+    return _write_counted(df, path, "overwrite", partition_cols)
 
 
 def append_rows(df: DataFrame, path: str, schema: StructType | None = None,
@@ -86,16 +89,7 @@ def append_rows(df: DataFrame, path: str, schema: StructType | None = None,
         schema = spark.read.parquet(path).schema
     if schema is not None:
         df = conform_to_schema(df, schema)
-    n = df.count()
-    if n == 0:
-        return 0
-    if partition_cols:
-        writer = _clustered(df, list(partition_cols), cluster).write.mode("append") \
-            .partitionBy(*partition_cols)
-    else:
-        writer = df.write.mode("append")
-    writer.parquet(path)
-    return n
+    return _write_counted(df, path, "append", partition_cols, cluster)
 
 
 def conform_to_schema(df: DataFrame, schema: StructType) -> DataFrame:

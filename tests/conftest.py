@@ -1,23 +1,17 @@
-"""Shared fixtures: one local session for the whole run and the test-data folders."""
+"""Shared fixtures: one local session for the whole run."""
 
 from __future__ import annotations
 
-import os
-
 import pytest
 
 from diamondlake.session import build_session
 
 
-def data_root(sf: str) -> str:
-    """Folder of one scale (sf0.001, sf0.01, sf0.1) or the odd-rows copy under TEST_DATA_DIR."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], sf)
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[8]", app_name="diamondlake-tests", shuffle_partitions=8,
-                            extra={"spark.ui.showConsoleProgress": "false"})
+                            extra={"spark.ui.showConsoleProgress": "false",
+                                   "spark.driver.memory": "6g"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -9,7 +9,7 @@ from decimal import ROUND_CEILING, Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from landed import data_root
 from diamondlake.operators import markets as mk
 from diamondlake.operators import ratings as rt
 from diamondlake.plans import markets as jobs

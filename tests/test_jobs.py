@@ -8,10 +8,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from landed import data_root
 from diamondlake.operators import normalize as nz
 from diamondlake.operators import rollups
-from diamondlake.operators.identity import DimensionDrift
 from diamondlake.plans import backfill as bf
 from diamondlake.plans import identity, ingest, slate
 from diamondlake.plans.common import feed, games, pitches, players
@@ -20,15 +19,12 @@ from diamondlake.plans.warehouse import Warehouse
 SAFE = re.compile(r"^[a-z_][a-z0-9_]*$")
 
 
-def test_safe_names_follow_the_header_rules():
-    raw = ["wRC+", "K%", "BB/K", "K-BB%", "1B", "Hard%+", "O-Swing% (sc)", "Team", "---", "( )"]
-    assert nz.unique_column_names(raw) == [
-        "wrc_plus", "k_pct", "bb_per_k", "k_minusbb_pct", "_1b", "hard_pct_plus",
-        "o_minusswing_pct_sc", "team", "minus_minus_minus", "unnamed"]
-
-
-def test_repeated_names_are_numbered_until_unique():
-    assert nz.unique_column_names(["a", "a", "a_1", "A", "a"]) == ["a", "a_1", "a_1_1", "a_2", "a_3"]
+def test_headers_become_safe_unique_names():
+    headers = ["wRC+", "K%", "BB/K", "1B", "O-Swing% (sc)", "Team", "( )", "team", "team_2"]
+    names = nz.column_names(headers)
+    assert names[:5] == ["wrc_plus", "k_pct", "bb_per_k", "n_1b", "o_less_swing_pct_sc"]
+    assert names == nz.column_names(headers) and len(set(names)) == len(headers)
+    assert all(SAFE.match(name) for name in names)
 
 
 def test_leaderboard_names_are_safe_and_unique(spark):
@@ -40,10 +36,16 @@ def test_leaderboard_names_are_safe_and_unique(spark):
     assert out.where(F.col("team").contains("<")).count() == 0
 
 
-def test_backfill_fails_on_leaderboard_drift(spark):
-    # The leaderboard lacks one team in one season, so a backfill of every season must fail.
-    with pytest.raises(DimensionDrift):
-        bf.backfill_job(spark, data_root("sf0.001"), Warehouse.fresh(spark))
+def test_backfill_reports_a_drifting_season_and_loads_the_others(spark):
+    # The leaderboard lacks one team in one season.
+    root, wh = data_root("sf0.001"), Warehouse.fresh(spark)
+    drifting = {r["season"] for r in identity.crosswalk_drift(spark, root).collect()}
+    with pytest.warns(UserWarning, match="no crosswalk"):
+        counts = bf.backfill_job(spark, root, wh)
+    stored = spark.read.parquet(wh.team_crosswalk)
+    assert counts["crosswalk"] == stored.count() > 0
+    assert drifting and not drifting & {r["season"] for r in stored.select("season").collect()}
+    assert counts["pitches"] == pitches(spark, root).count()
 
 
 def test_backfill_counts_match_the_inputs_and_a_rerun_keeps_the_tables(spark):

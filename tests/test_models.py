@@ -8,9 +8,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from landed import data_root
 from diamondlake.operators import models as md
 from diamondlake.plans import models as jobs
+from diamondlake.plans.warehouse import Warehouse
 
 
 def test_calibration_split_needs_fifty_fit_rows(spark):
@@ -37,7 +38,7 @@ def test_training_frame_keeps_every_game(spark):
 @pytest.fixture(scope="module")
 def fitted(spark):
     root = data_root("sf0.1")
-    rows = jobs.training_rows(spark, root).cache()
+    rows = jobs.model_rows(spark, root).cache()
     decided = rows.where(F.col("home_win").isNotNull())
     cutoff = jobs.default_cutoff(decided)
     model = jobs.fit_job(spark, rows, cutoff)
@@ -54,7 +55,7 @@ def test_fit_beats_constant_and_stays_bounded(spark, fitted):
     brier = np.mean((pred["p_home"] - y) ** 2)
     constant = np.mean((train["home_win"].mean() - y) ** 2)
     assert brier < 0.25
-    assert brier <= constant + 0.01
+    assert brier < constant
 
 
 def test_predictions_are_monotone_in_raw_score(spark, fitted):
@@ -91,3 +92,13 @@ def test_fit_needs_fifty_training_rows(spark):
     model = md.fit_win_model(_synthetic_rows(spark, 50), md.TreeParams(n_trees=5))
     out = model.predict(_synthetic_rows(spark, 10)).toPandas()
     assert out["p_home"].between(0.02, 0.98).all()
+
+
+def test_a_stored_model_predicts_as_the_fitted_one(spark, fitted):
+    rows, _, cutoff, model = fitted
+    wh = Warehouse.fresh(spark)
+    jobs.store_model(spark, model, wh)
+    loaded = jobs.load_model(spark, cutoff, wh)
+    assert loaded.predict(rows).select("game_pk", "p_home").exceptAll(
+        model.predict(rows).select("game_pk", "p_home")).isEmpty()
+    assert jobs.load_model(spark, dt.date(1999, 1, 1), wh) is None

@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pytest
 
-from conftest import data_root
+from landed import data_root
 from diamondlake.operators import evaluation as ev
 from diamondlake.operators import ratings as rt
 from diamondlake.plans import ratings as jobs

@@ -8,7 +8,7 @@ import inspect
 
 import pytest
 
-from conftest import data_root
+from landed import data_root
 from oracle import assert_same
 
 PLAN_MODULES = ["pitching", "schedule", "identity", "markets", "ratings", "ingest", "reports",
