@@ -10,6 +10,7 @@ Words are runs between white space, in lower case and reduced to their letters.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 from functools import partial
@@ -28,6 +29,7 @@ WORD_CHARS = 32
 PIECE_CHARS = 8
 ROUNDS = 4
 SAMPLE_DOCS = 1500
+SCORED_BYTES = 4 << 20
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 _FILTER_BITS = 20
 
@@ -230,11 +232,22 @@ class _Scores(Memo):
         return found
 
 
+_last_scores: list[tuple[bytes, _Scores]] = []
+
+
+def _scores(model: Model) -> _Scores:
+    """The worker's scores of this model, kept from task to task."""
+    name = hashlib.sha256(model.probability.tobytes()).digest()
+    if not _last_scores or _last_scores[0][0] != name:
+        _last_scores[:] = [(name, _Scores(model))]
+    return _last_scores[0][1]
+
+
 def _predict(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
-    memo = _Scores(model)
+    memo = _scores(model)
     names = np.array([*model.languages, "und"], dtype=object)
     for batch in batches:
-        for row, _, offsets in text_slices(batch.column(1)):
+        for row, _, offsets in text_slices(batch.column(1), SCORED_BYTES):
             texts = batch.column(1).slice(row, len(offsets) - 1).fill_null("").to_pylist()
             cut = [t.split() for t in texts]
             ends = np.cumsum([0, *map(len, cut)])

@@ -123,30 +123,31 @@ class PieceEncoder:
 
     def __init__(self, tokenizer, lower_case: bool = False):
         self.tokenizer, self.lower_case = tokenizer, lower_case
-        self.parts: dict[str, list[int]] = {"": []}
+        self.parts: dict[str, tuple[int, ...]] = {"": ()}
         cut = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.letters: dict[int, str] = {}  # the byte-level alphabet, as the library has it
         for code in range(0x20, 0x250):
             self.letters.update(zip(chr(code).encode(), cut.pre_tokenize_str(chr(code))[0][0]))
 
-    def part(self, text: str) -> list[int]:
+    def part(self, text: str) -> tuple[int, ...]:
         found = self.parts.get(text)
         if found is None:
             symbols = text.encode().decode("latin-1").translate(self.letters)
-            found = self.parts[text] = [t.id for t in self.tokenizer.model.tokenize(symbols)]
+            found = self.parts[text] = tuple(
+                [t.id for t in self.tokenizer.model.tokenize(symbols)])
         return found
 
-    def encode(self, pieces: list[str]) -> list[list[int]]:
+    def encode(self, pieces: list[str]) -> list[Sequence[int]]:
         if len(self.parts) > MEMO_PIECES:
-            self.parts = {"": []}
-        ids: list[list[int]] = []
+            self.parts = {"": ()}
+        ids: list[Sequence[int]] = []
         rest = []
         for i, piece in enumerate(pieces):
             match = _WORD.match(piece.lower() if self.lower_case else piece)
             if match:
                 ids.append(self.part(match[1]) + self.part(match[2]))
             else:
-                ids.append([])
+                ids.append(())
                 rest.append(i)
         whole = self.tokenizer.encode_batch_fast([pieces[i] for i in rest],
                                                  add_special_tokens=False)

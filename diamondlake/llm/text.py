@@ -69,8 +69,8 @@ class Words(NamedTuple):
     first: np.ndarray
 
 
-def text_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(first row, bytes, row offsets into them) for runs of rows of about SLICE_BYTES.
+def text_slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(first row, bytes, row offsets into them) for runs of rows of about ``size`` bytes.
 
     Null texts count as empty.
     """
@@ -86,7 +86,7 @@ def text_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
         np.zeros(0, dtype=np.uint8)
     row = 0
     while row < len(column):
-        stop = int(np.searchsorted(at, at[row] + SLICE_BYTES, side="right")) - 1
+        stop = int(np.searchsorted(at, at[row] + size, side="right")) - 1
         stop = min(max(stop, row + 1), len(column))
         yield row, raw[at[row]:at[stop]], at[row:stop + 1] - at[row]
         row = stop
