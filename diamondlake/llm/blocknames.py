@@ -1,10 +1,10 @@
 """Exact duplicates by naming: equal texts, and only they, get the same integer names.
 
-Texts are cut into fixed-size blocks. Distinct blocks are sorted into integer names, then each two
-neighbouring names are named as a pair, and so on until every document has one name. A name is a
-fingerprint and the value's place among the distinct values of that fingerprint. So different
-values never share a name, whatever the fingerprint function does, and no step needs all names in
-one task.
+Texts are cut into fixed-size blocks, which get integer names. Then each two neighbouring names are
+named as a pair, and so on until every document has one name. A name is a fingerprint and the
+value's place in the sorted distinct values of that fingerprint; only values that share one need
+sorting. So different values never share a name, whatever the fingerprint function does, and no
+step needs all names in one task.
 """
 
 from __future__ import annotations
