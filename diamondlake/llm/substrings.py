@@ -7,7 +7,7 @@ repeated string:
 
 1. runs with equal content are repeated as a whole, and counting shows them;
 2. runs with equal grams but different content are compared by a suffix array over them, in which
-   equal strings are neighbours;
+   equal strings are neighbours; runs that have nothing around the gram in common are left out;
 3. if a gram has more than ``CROWD`` different runs, their strings are counted by hash instead, so
    that no task holds them all.
 """
@@ -31,6 +31,7 @@ GRAM = 40
 CROWD = 500
 ARRAY_BYTES = 1 << 18
 _GRAMS = LENGTH - GRAM + 1
+_HALF = (LENGTH - GRAM) // 2
 # UTF-8 has no byte 255. Adding one to all bytes turns it into the smallest, to end each run.
 _SHIFT = bytes((b + 1) % 256 for b in range(256))
 
@@ -103,24 +104,50 @@ def repeated_starts(runs: list[bytes]) -> list[np.ndarray]:
     starts = ends - [len(run) + 1 for run in runs]
     order = np.array(suffix_array(joined))
     room = ends[np.searchsorted(ends, order, side="right")] - 1 - order
-    order = order[room >= LENGTH].tolist()
+    order = order[room >= LENGTH]
+    strings = prefix_hashes(np.frombuffer(joined, dtype=np.uint8))(order, LENGTH)
+    equal = strings[1:] == strings[:-1]
     repeated = np.zeros(len(joined), dtype=bool)
-    before = b""
-    for i, at in enumerate(order):
-        string = joined[at:at + LENGTH]
-        if string == before:
-            repeated[at] = repeated[order[i - 1]] = True
-        before = string
+    repeated[order[1:][equal]] = repeated[order[:-1][equal]] = True
     return [repeated[a:b - LENGTH] for a, b in zip(starts.tolist(), ends.tolist())]
 
 
+def may_share(grams: np.ndarray, runs: list[bytes]) -> np.ndarray:
+    """Whether each run can have a string in common with another run of its gram.
+
+    A string reaches at least ``_HALF`` bytes beyond its gram to the left or to the right. So a run
+    whose surroundings of that length are its own on both sides shares none. Grams that stand
+    several times in a run have no such place, and all their runs stay.
+    """
+    data = np.frombuffer(b"".join(runs), dtype=np.uint8)
+    sizes = np.array([len(run) for run in runs])
+    ends = np.cumsum(sizes)
+    hashes = prefix_hashes(data)
+    places = np.arange(len(data) - GRAM + 1)
+    at = np.flatnonzero(hashes(places, GRAM) == np.repeat(grams, sizes)[:len(places)])
+    owner = np.searchsorted(ends, at, side="right")
+    at, owner = at[at + GRAM <= ends[owner]], owner[at + GRAM <= ends[owner]]
+    times = np.bincount(owner, minlength=len(runs))
+    share = np.isin(grams, grams[times != 1])
+    at, owner = at[times[owner] == 1], owner[times[owner] == 1]
+    for begin, fits in ((at - _HALF, at - _HALF >= (ends - sizes)[owner]),
+                        (at + GRAM, at + GRAM + _HALF <= ends[owner])):
+        beside = mix(hashes(begin[fits], np.full(int(fits.sum()), _HALF)) ^ grams[owner[fits]])
+        _, which, uses = np.unique(beside, return_inverse=True, return_counts=True)
+        share[owner[fits][uses[which] > 1]] = True
+    return share
+
+
 _SHARED = "gram long, content long, at array<int>"
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Suffix arrays over whole groups of runs; a partition holds its grams in order."""
     def close(held: list[tuple]) -> pa.RecordBatch:
-        marks = repeated_starts([run for _, _, run in held])
+        share = may_share(np.array([gram for gram, _, _ in held]).view(np.uint64),
+                          [run for _, _, run in held])
+        held = [row for row, stays in zip(held, share.tolist()) if stays]
+        marks = repeated_starts([run for _, _, run in held]) if held else []
         return pa.RecordBatch.from_arrays(
             [pa.array([h[0] for h in held], type=pa.int64()),
              pa.array([h[1] for h in held], type=pa.int64()),

@@ -9,14 +9,19 @@ smallest suffix on emits every group's order, and nothing is renamed or sorted a
 
 from __future__ import annotations
 
+from collections import Counter
+from itertools import accumulate, count
+
 
 def lyndon_lengths(text: bytes) -> list[int]:
     """Length of the Lyndon prefix of each suffix."""
     n = len(text)
     lengths = [1] * n
     for i in range(n - 2, -1, -1):
-        end = i + 1
-        while end < n and text[i:end] < text[end:end + lengths[end]]:
+        first, end = text[i], i + 1
+        # The next prefix is taken in as long as it is greater; first bytes mostly decide.
+        while end < n and (first < text[end] or first == text[end]
+                           and text[i:end] < text[end:end + lengths[end]]):
             end += lengths[end]
         lengths[i] = end - i
     return lengths
@@ -30,15 +35,11 @@ def suffix_array(text: bytes) -> list[int]:
     """
     n = len(text)
     lengths = lyndon_lengths(text)
-    groups: dict[bytes, int] = {}
-    own = [b""] * n
-    for i, length in enumerate(lengths):
-        own[i] = prefix = text[i:i + length]
-        groups[prefix] = groups.get(prefix, 0) + 1
-    free = 0
-    for prefix in sorted(groups):
-        size, groups[prefix] = groups[prefix], free
-        free += size
+    own = [text[i:i + length] for i, length in enumerate(lengths)]
+    sizes = Counter(own)
+    prefixes = sorted(sizes)
+    group = list(map(dict(zip(prefixes, count())).__getitem__, own))
+    free = list(accumulate((sizes[prefix] for prefix in prefixes), initial=0))
 
     # Suffixes whose Lyndon prefix ends at the same place, as linked lists by that place.
     head, after = [-1] * (n + 1), [-1] * n
@@ -48,7 +49,8 @@ def suffix_array(text: bytes) -> list[int]:
     for rank in range(-1, n):
         i = head[n if rank < 0 else order[rank]]
         while i >= 0:
-            order[groups[own[i]]] = i
-            groups[own[i]] += 1
+            its = group[i]
+            order[free[its]] = i
+            free[its] += 1
             i = after[i]
     return order
