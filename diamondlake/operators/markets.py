@@ -214,15 +214,17 @@ MAX_RISK_PER_TRADE = 0.05
 MIN_CONFIDENCE = 0.55
 
 
-def order_fee(price: Column, contracts: int = 1, rate: str = TAKER_FEE_RATE) -> Column:
-    """Fee in dollars of ``contracts`` contracts at ``price``, rounded up to the cent.
+def order_fee(price: Column, contracts: int | Column = 1,
+              rate: str | Column = TAKER_FEE_RATE) -> Column:
+    """Fee in dollars of ``contracts`` contracts at ``price`` (0 to 1), rounded up to the cent.
 
     Computed in decimals: in doubles, 100 contracts at 0.50 give 175.00000000000003 cents,
-    which rounds up to 176 instead of 175.
+    which rounds up to 176 instead of 175. The types are narrow enough for an exact product.
     """
-    p = F.round(price, 4).cast("decimal(10,4)")
-    raw = F.lit(rate).cast("decimal(10,4)") * F.lit(contracts).cast("decimal(12,0)") * p \
-        * (F.lit(1).cast("decimal(10,4)") - p)
+    p = F.round(price, 4).try_cast("decimal(5,4)")
+    contracts, rate = (v if isinstance(v, Column) else F.lit(v) for v in (contracts, rate))
+    raw = p * (F.lit(1).cast("decimal(1,0)") - p) * contracts.cast("decimal(10,0)") \
+        * rate.cast("decimal(5,4)")
     return (F.ceil(raw * F.lit(100)) / F.lit(100)).cast("decimal(18,2)")
 
 

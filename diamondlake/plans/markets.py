@@ -97,17 +97,11 @@ def rematch_job(spark: SparkSession, wh: Warehouse, games_df: DataFrame,
     Returns the number of quotes that gained a game.
     """
     stored = spark.read.parquet(wh.quotes)
-    unmatched = stored.where(F.col("game_pk").isNull())
-    cands = mk.game_candidates(games_df)
-    # The stored quote lacks the HHMM hint, so recover it from the ticker for the nearest rule.
-    retry = mk.decode_tickers(unmatched).select("pulled_at", "ticker", "hhmm_et")
-    joined = unmatched.join(retry, ["pulled_at", "ticker"], "left") \
-        .join(cands, ["game_date", "home_team_id", "away_team_id"], "left")
-    fixed = joined.withColumn("_new", mk.pick_game(F.col("_cands"), F.col("game_number"),
-                                                   F.col("hhmm_et"), distance)) \
-        .where(F.col("_new").isNotNull())
-    days = fixed.select("pull_date").distinct()
-    touched = stored.join(days, "pull_date", "left_semi")
+    # The stored quote lacks the start time its ticker names, so tickers are decoded again.
+    unmatched = mk.decode_tickers(stored.where(F.col("game_pk").isNull()).drop("game_pk"))
+    fixed = mk.match_games(unmatched, games_df, distance).where(F.col("game_pk").isNotNull()) \
+        .select("pull_date", "ticker", F.col("game_pk").alias("_new")).checkpoint(eager=True)
+    touched = stored.join(fixed.select("pull_date").distinct(), "pull_date", "left_semi")
     # The match depends only on the ticker (its date, teams and game number) and the games,
     # so one new game per ticker is enough and the key never holds a NULL.
     updates = fixed.select("ticker", "_new").dropDuplicates(["ticker"])

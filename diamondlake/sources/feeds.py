@@ -67,17 +67,3 @@ def read_feed(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -
     if fmt == "csv":
         return reader.option("header", "true").csv(path)
     raise ValueError(f"unknown feed format {fmt!r}")
-
-
-class Feeds:
-    """Lazy access to the landed feeds under one root folder."""
-
-    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
-        self.spark = spark
-        self.root = root
-        self.fmt = fmt
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in FEEDS:
-            return read_feed(self.spark, self.root, name, self.fmt)
-        raise AttributeError(name)

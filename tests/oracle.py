@@ -6,6 +6,7 @@ import datetime as dt
 import glob
 import math
 import os
+from decimal import Decimal
 
 import duckdb
 import numpy as np
@@ -28,7 +29,7 @@ def _canon(v, digits: int):
         return bool(v)
     if isinstance(v, (int, np.integer)):
         return int(v)
-    if isinstance(v, (float, np.floating)):
+    if isinstance(v, (float, np.floating, Decimal)):
         f = float(v)
         if math.isnan(f):
             return None

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
-from diamondlake.plans.common import feed
+from diamondlake.operators import markets as mk
+from diamondlake.plans import markets as jobs
+from diamondlake.plans.common import feed, games
 from diamondlake.plans.schedule import load_games_job
 from diamondlake.plans.warehouse import Warehouse
 from diamondlake.streaming import quotes as qs
@@ -31,3 +34,18 @@ def test_every_distinct_pull_is_archived_once(spark):
     archived = spark.read.schema(pulls.schema).parquet(wh.quote_snapshots)
     assert archived.count() == archived.select(qs.row_hash(archived)).distinct().count() == distinct
     assert spark.read.parquet(wh.quotes).count() == distinct
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_quotes_gain_games_that_arrive_later(spark, sf):
+    root = data_root(sf)
+    pulls, codes = (feed(spark, root, name) for name in ("market_pulls", "team_codes"))
+    early = games(spark, root).where("game_pk % 2 = 0")
+    wh = Warehouse.fresh(spark)
+    jobs.store_quotes(mk.normalize_quotes(pulls, codes, early), wh)
+    before = spark.read.parquet(wh.quotes).where("game_pk is null").count()
+    gained = jobs.rematch_job(spark, wh, games(spark, root))
+    stored = spark.read.parquet(wh.quotes)
+    assert gained == before - stored.where("game_pk is null").count() > 0
+    assert stored.count() == pulls.count()
+    assert jobs.rematch_job(spark, wh, games(spark, root)) == 0
