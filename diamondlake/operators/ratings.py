@@ -3,16 +3,18 @@
 Elo is a recurrence: a game's probability depends on both teams' ratings after every earlier
 game, so within one group of teams that play each other the games must be walked in order.
 Groups that never meet are independent, so the work is split by connected component of the
-"played each other" graph (found with Spark by min-label propagation) and each component is
-scored in one ``applyInPandas`` task over four numbers per game, sorted by (game_date,
-game_pk). A parameter grid multiplies the groups, not the work per group, so a sweep runs every
-(component, setting) pair in parallel.
+"played each other" graph (found with Spark by min-label propagation). Spark sorts each
+component's games by (game_date, game_pk) and streams them to Python in batches, which keeps only
+the teams' ratings between batches, so memory does not grow with the number of games. A parameter
+grid multiplies the groups, not the work per group, so a sweep runs every (league, setting) pair
+in parallel.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from functools import partial
 from itertools import count
-from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -28,53 +30,48 @@ ELO_SCALE = 400.0
 
 ELO_INPUT = ["game_pk", "game_date", "home_team_id", "away_team_id", "home_win"]
 
-ELO_SCHEMA = ("game_pk bigint, game_date date, home_team_id int, away_team_id int, home_win int, "
-              "p_home double, home_rating double, away_rating double, home_after double, "
-              "away_after double")
-
-SWEEP_SCHEMA = "league int, k int, home_adv int, " + ELO_SCHEMA
-
-
-def elo_walk(games: pd.DataFrame, k: float = ELO_K, home_adv: float = ELO_HOME_ADV,
-             initial: float = ELO_INITIAL, scale: float = ELO_SCALE) -> pd.DataFrame:
-    """Walk one group's games in (game_date, game_pk) order and return per-game ratings.
+ELO_RESULT = ["p_home", "home_rating", "away_rating", "home_after", "away_after"]
+
+# Games with the same values here are walked together.
+WALK = ["pool", "k", "home_adv"]
+
+WALK_SCHEMA = ("pool int, k double, home_adv double, game_pk bigint, game_date date, "
+               "home_team_id int, away_team_id int, home_win int, p_home double, "
+               "home_rating double, away_rating double, home_after double, away_after double")
+
+
+def _walk_batches(batches: Iterator[pd.DataFrame], initial: float,
+                  scale: float) -> Iterator[pd.DataFrame]:
+    """Rate sorted games; a walk's ratings carry over from one batch to the next."""
+    walk, ratings = None, {}
+    for games in batches:
+        won = games["home_win"].to_numpy(dtype="float64", na_value=np.nan)
+        found = np.empty((len(games), 5))
+        keys = zip(*(games[c].tolist() for c in [*WALK, "home_team_id", "away_team_id"]))
+        for i, (pool, k, home_adv, home, away) in enumerate(keys):
+            if (pool, k, home_adv) != walk:
+                walk, ratings = (pool, k, home_adv), {}
+            r_home, r_away = ratings.get(home, initial), ratings.get(away, initial)
+            p = 1.0 / (1.0 + 10.0 ** (-(r_home + home_adv - r_away) / scale))
+            gain = 0.0 if np.isnan(won[i]) else k * (won[i] - p)
+            found[i] = p, r_home, r_away, r_home + gain, r_away - gain
+            ratings[home], ratings[away] = r_home + gain, r_away - gain
+        out = games[[*WALK, *ELO_INPUT]].copy()
+        out[ELO_RESULT] = found
+        yield out
+
+
+def elo_walk(games: DataFrame, initial: float = ELO_INITIAL,
+             scale: float = ELO_SCALE) -> DataFrame:
+    """Walk the games of each (pool, k, home_adv) in (game_date, game_pk) order.
 
     p = 1 / (1 + 10^(-(Rh + home_adv - Ra) / scale)); a decided game moves the home rating by
     k * (home_win - p) and the away rating by the opposite amount; an undecided game only gets
-    its p.
+    its p. Games without a date come last.
     """
-    g = games.sort_values(["game_date", "game_pk"], kind="mergesort").reset_index(drop=True)
-    n = len(g)
-    home = g["home_team_id"].to_numpy()
-    away = g["away_team_id"].to_numpy()
-    won = g["home_win"].to_numpy(dtype="float64", na_value=np.nan)
-    p = np.empty(n)
-    rh = np.empty(n)
-    ra = np.empty(n)
-    rh_after = np.empty(n)
-    ra_after = np.empty(n)
-    ratings: dict = {}
-    for i in range(n):
-        h, a = home[i], away[i]
-        r_h = ratings.get(h, initial)
-        r_a = ratings.get(a, initial)
-        prob = 1.0 / (1.0 + 10.0 ** (-(r_h + home_adv - r_a) / scale))
-        rh[i], ra[i], p[i] = r_h, r_a, prob
-        y = won[i]
-        if y == y:
-            delta = k * (y - prob)
-            r_h += delta
-            r_a -= delta
-            ratings[h] = r_h
-            ratings[a] = r_a
-        rh_after[i], ra_after[i] = r_h, r_a
-    out = g[ELO_INPUT].copy()
-    out["p_home"] = p
-    out["home_rating"] = rh
-    out["away_rating"] = ra
-    out["home_after"] = rh_after
-    out["away_after"] = ra_after
-    return out
+    ordered = games.repartition(*WALK).sortWithinPartitions(
+        *WALK, F.col("game_date").asc_nulls_last(), F.col("game_pk").asc_nulls_last())
+    return ordered.mapInPandas(partial(_walk_batches, initial=initial, scale=scale), WALK_SCHEMA)
 
 
 def team_components(games: DataFrame, checkpoint_every: int = 8) -> DataFrame:
@@ -118,12 +115,10 @@ def elo_probabilities(games: DataFrame, k: float = ELO_K, home_adv: float = ELO_
     """Per game: p_home and both ratings before it (and after it), one Elo walk per component."""
     rows = elo_input(games)
     comp = team_components(rows)
-    keyed = rows.join(comp.withColumnRenamed("team_id", "home_team_id"), "home_team_id")
-
-    def walk(pdf: pd.DataFrame) -> pd.DataFrame:
-        return elo_walk(pdf, k, home_adv, initial, scale)
-
-    return keyed.groupBy("component").applyInPandas(walk, ELO_SCHEMA)
+    keyed = rows.join(comp.select(F.col("team_id").alias("home_team_id"),
+                                  F.col("component").alias("pool")), "home_team_id")
+    settings = {"k": F.lit(float(k)), "home_adv": F.lit(float(home_adv))}
+    return elo_walk(keyed.withColumns(settings), initial, scale).drop(*WALK)
 
 
 def elo_ratings(walked: DataFrame) -> DataFrame:
@@ -152,17 +147,9 @@ def elo_sweep(games: DataFrame, ks: Sequence[int] = (10, 20, 30),
     The grid is a literal array exploded onto each game row, so the games are read once and
     each (league, setting) group is one task.
     """
-    grid = F.array(*[F.struct(F.lit(int(k)).alias("k"), F.lit(int(h)).alias("home_adv"))
+    grid = F.array(*[F.struct(F.lit(float(k)).alias("k"), F.lit(float(h)).alias("home_adv"))
                      for k in ks for h in home_advs])
-    rows = elo_input(games).withColumn("league", league_block()) \
-        .withColumn("_s", F.explode(grid)).select("league", "_s.k", "_s.home_adv", *ELO_INPUT)
-
-    def walk(pdf: pd.DataFrame) -> pd.DataFrame:
-        league, k, h = int(pdf["league"].iloc[0]), int(pdf["k"].iloc[0]), int(pdf["home_adv"].iloc[0])
-        out = elo_walk(pdf, float(k), float(h), initial, scale)
-        out.insert(0, "home_adv", h)
-        out.insert(0, "k", k)
-        out.insert(0, "league", league)
-        return out
-
-    return rows.groupBy("league", "k", "home_adv").applyInPandas(walk, SWEEP_SCHEMA)
+    rows = elo_input(games).select(league_block().alias("pool"), F.inline(grid), *ELO_INPUT)
+    return elo_walk(rows, initial, scale).select(
+        F.col("pool").alias("league"), F.col("k").cast("int"), F.col("home_adv").cast("int"),
+        *ELO_INPUT, *ELO_RESULT)
