@@ -7,7 +7,7 @@ repeated string:
 
 1. runs with equal content are repeated as a whole, and counting shows them;
 2. runs with equal grams but different content are compared by a suffix array over them, in which
-   equal strings are neighbours; runs that have nothing around the gram in common are left out;
+   equal strings are neighbours; what a run can't share with another is left out;
 3. if a gram has more than ``CROWD`` different runs, their strings are counted by hash instead, so
    that no task holds them all.
 """
@@ -28,10 +28,10 @@ from diamondlake.llm.text import mix, prefix_hashes, text_slices
 
 LENGTH = 200
 GRAM = 40
+STEP = 20
 CROWD = 500
 ARRAY_BYTES = 1 << 18
 _GRAMS = LENGTH - GRAM + 1
-_HALF = (LENGTH - GRAM) // 2
 # UTF-8 has no byte 255. Adding one to all bytes turns it into the smallest, to end each run.
 _SHIFT = bytes((b + 1) % 256 for b in range(256))
 
@@ -112,12 +112,14 @@ def repeated_starts(runs: list[bytes]) -> list[np.ndarray]:
     return [repeated[a:b - LENGTH] for a, b in zip(starts.tolist(), ends.tolist())]
 
 
-def may_share(grams: np.ndarray, runs: list[bytes]) -> np.ndarray:
-    """Whether each run can have a string in common with another run of its gram.
+def shared_parts(grams: np.ndarray, runs: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The part of each run, from and to, that holds all strings it can share with another run.
 
-    A string reaches at least ``_HALF`` bytes beyond its gram to the left or to the right. So a run
-    whose surroundings of that length are its own on both sides shares none. Grams that stand
-    several times in a run have no such place, and all their runs stay.
+    Runs of one gram can only share a string at the same distance from it. Such a string holds one
+    of the ``LENGTH - STEP`` bytes long windows that begin a multiple of ``STEP`` before the gram,
+    and reaches at most ``STEP`` bytes beyond it. So a run's part spans its windows that other runs
+    have too, and is empty if there are none. Grams that stand several times in a run have no such
+    distance, and all their runs stay whole.
     """
     data = np.frombuffer(b"".join(runs), dtype=np.uint8)
     sizes = np.array([len(run) for run in runs])
@@ -128,14 +130,19 @@ def may_share(grams: np.ndarray, runs: list[bytes]) -> np.ndarray:
     owner = np.searchsorted(ends, at, side="right")
     at, owner = at[at + GRAM <= ends[owner]], owner[at + GRAM <= ends[owner]]
     times = np.bincount(owner, minlength=len(runs))
-    share = np.isin(grams, grams[times != 1])
-    at, owner = at[times[owner] == 1], owner[times[owner] == 1]
-    for begin, fits in ((at - _HALF, at - _HALF >= (ends - sizes)[owner]),
-                        (at + GRAM, at + GRAM + _HALF <= ends[owner])):
-        beside = mix(hashes(begin[fits], np.full(int(fits.sum()), _HALF)) ^ grams[owner[fits]])
-        _, which, uses = np.unique(beside, return_inverse=True, return_counts=True)
-        share[owner[fits][uses[which] > 1]] = True
-    return share
+    whole = np.isin(grams, grams[times != 1])
+    low, high = np.where(whole, 0, sizes), np.where(whole, sizes, 0)
+    at, owner = at[~whole[owner]], owner[~whole[owner]]
+    for before in range(0, LENGTH - GRAM, STEP):
+        begin = at - before - (ends - sizes)[owner]
+        fits = (begin >= 0) & (begin + LENGTH - STEP <= sizes[owner])
+        run, begin = owner[fits], begin[fits]
+        window = mix(hashes(at[fits] - before, np.full(len(run), LENGTH - STEP)) ^ grams[run])
+        _, which, uses = np.unique(window, return_inverse=True, return_counts=True)
+        run, begin = run[uses[which] > 1], begin[uses[which] > 1]
+        low[run] = np.minimum(low[run], np.maximum(begin - STEP, 0))
+        high[run] = np.maximum(high[run], np.minimum(begin + LENGTH, sizes[run]))
+    return low, high
 
 
 _SHARED = "gram long, content long, at array<int>"
@@ -144,14 +151,15 @@ _SHARED = "gram long, content long, at array<int>"
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Suffix arrays over whole groups of runs; a partition holds its grams in order."""
     def close(held: list[tuple]) -> pa.RecordBatch:
-        share = may_share(np.array([gram for gram, _, _ in held]).view(np.uint64),
-                          [run for _, _, run in held])
-        held = [row for row, stays in zip(held, share.tolist()) if stays]
-        marks = repeated_starts([run for _, _, run in held]) if held else []
+        low, high = shared_parts(np.array([gram for gram, _, _ in held]).view(np.uint64),
+                                 [run for _, _, run in held])
+        stays = np.flatnonzero(high - low >= LENGTH).tolist()
+        marks = repeated_starts([held[i][2][low[i]:high[i]] for i in stays]) if stays else []
         return pa.RecordBatch.from_arrays(
-            [pa.array([h[0] for h in held], type=pa.int64()),
-             pa.array([h[1] for h in held], type=pa.int64()),
-             pa.array([np.flatnonzero(m).astype(np.int32) for m in marks],
+            [pa.array([held[i][0] for i in stays], type=pa.int64()),
+             pa.array([held[i][1] for i in stays], type=pa.int64()),
+             pa.array([(low[i] + np.flatnonzero(m)).astype(np.int32)
+                       for i, m in zip(stays, marks)],
                       type=pa.list_(pa.int32()))], ["gram", "content", "at"])
 
     held: list[tuple] = []
