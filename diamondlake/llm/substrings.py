@@ -219,16 +219,18 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")) \
         .withColumn("text_key", F.xxhash64("text")).select("doc_id", "text_key", "text")
-    runs = texts.where(F.octet_length("text") >= LENGTH).mapInArrow(_runs, _RUNS)
-    contents = runs.groupBy("gram", "content").agg(F.count("*").alias("places"),
-                                                   F.max("again").alias("again"))
+    runs = staged(texts.where(F.octet_length("text") >= LENGTH).mapInArrow(_runs, _RUNS),
+                  "runs")
+    # With the nulls ruled out here, both uses of the counts have one plan and share its shuffle.
+    contents = runs.where("gram is not null and content is not null") \
+        .groupBy("gram", "content").agg(F.count("*").alias("places"), F.max("again").alias("again"))
     shared = contents.groupBy("gram").agg(
         F.count("*").alias("kinds"), F.sum("places").alias("all_places"),
         F.max("again").alias("any_again")).where("all_places > 1 or any_again")
     marked = staged(runs.drop("again").join(
         contents.join(shared, "gram").select(
             "gram", "content", (F.col("places") > 1).alias("whole"),
-            ((F.col("kinds") > 1) | F.col("any_again")).alias("compared"),
+            ((F.col("kinds") > 1) | F.col("again")).alias("compared"),
             (F.col("kinds") > CROWD).alias("crowded")), ["gram", "content"]), "repeated-grams")
 
     key = ["doc_id", "text_key"]
