@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from diamondlake.llm.staging import staged
+from diamondlake.llm.staging import staged, staged_meanwhile
 from diamondlake.llm.suffixes import suffix_array
 from diamondlake.llm.text import mix, prefix_hashes, text_slices
 
@@ -208,6 +208,21 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "text_key", "n_removed", "n_spans", "kept_sha256"])
 
 
+def _with_repeated_grams(runs: DataFrame) -> DataFrame:
+    """The runs whose gram stands elsewhere too, and how their strings are to be compared."""
+    # With the nulls ruled out here, both uses of the counts have one plan and share its shuffle.
+    contents = runs.where("gram is not null and content is not null") \
+        .groupBy("gram", "content").agg(F.count("*").alias("places"), F.max("again").alias("again"))
+    shared = contents.groupBy("gram").agg(
+        F.count("*").alias("kinds"), F.sum("places").alias("all_places"),
+        F.max("again").alias("any_again")).where("all_places > 1 or any_again")
+    return runs.drop("again").join(
+        contents.join(shared, "gram").select(
+            "gram", "content", (F.col("places") > 1).alias("whole"),
+            ((F.col("kinds") > 1) | F.col("again")).alias("compared"),
+            (F.col("kinds") > CROWD).alias("crowded")), ["gram", "content"])
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs``, after removing all bytes inside repeated strings.
 
@@ -219,19 +234,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")) \
         .withColumn("text_key", F.xxhash64("text")).select("doc_id", "text_key", "text")
-    runs = staged(texts.where(F.octet_length("text") >= LENGTH).mapInArrow(_runs, _RUNS),
-                  "runs")
-    # With the nulls ruled out here, both uses of the counts have one plan and share its shuffle.
-    contents = runs.where("gram is not null and content is not null") \
-        .groupBy("gram", "content").agg(F.count("*").alias("places"), F.max("again").alias("again"))
-    shared = contents.groupBy("gram").agg(
-        F.count("*").alias("kinds"), F.sum("places").alias("all_places"),
-        F.max("again").alias("any_again")).where("all_places > 1 or any_again")
-    marked = staged(runs.drop("again").join(
-        contents.join(shared, "gram").select(
-            "gram", "content", (F.col("places") > 1).alias("whole"),
-            ((F.col("kinds") > 1) | F.col("again")).alias("compared"),
-            (F.col("kinds") > CROWD).alias("crowded")), ["gram", "content"]), "repeated-grams")
+    found = texts.where(F.octet_length("text") >= LENGTH).mapInArrow(_runs, _RUNS)
+    with staged_meanwhile(found, "runs") as runs:
+        marked = staged(_with_repeated_grams(runs), "repeated-grams")
 
     key = ["doc_id", "text_key"]
     listed = marked.groupBy(*key).agg(F.collect_set(F.when(F.col("compared"), F.struct(
