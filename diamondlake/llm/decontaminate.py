@@ -2,15 +2,20 @@
 
 An item of a few dozen words is a tiny part of a long document, so MinHash over whole documents
 would miss it. Items are therefore partitioned by size, and each class looks at the documents
-through windows of twice its largest item, at steps of one item. An item that stands in a document
-makes up a third or more of some window, and then one of ``HASHES`` minima agrees all but surely
-(it fails for one pair in a million). Agreeing pairs are verified by exact shingle containment.
+through windows of one and a half times its largest item, at steps of half that item. An item that
+stands in a document makes up a third or more of some window; with a fifth of its shingles changed
+in place, their similarity is still a quarter. Then one of ``HASHES`` minima agrees all but surely:
+it fails for about one such changed item in a million, and for far fewer unchanged ones.
+
+Items of up to ``SHORT_ITEM`` shingles are looked up by each of their shingles, at every place of
+the documents, so none is missed. All pairs found are verified by exact shingle containment.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -20,65 +25,93 @@ from pyspark.sql import functions as F
 
 from diamondlake.llm.text import SHINGLE_WORDS, minima, scan_words, shingles, text_slices
 
-HASHES = 32
-SMALLEST_CLASS = 8
+HASHES = 48
+SHORT_ITEM = 4
 ITEMS_PER_BLOCK = 20_000
 _FACTORS = np.random.default_rng(7).integers(1, 1 << 63, HASHES, dtype=np.uint64) * np.uint64(2) \
     + np.uint64(1)
 
 
+class Lookup(NamedTuple):
+    """Values in order, and the item that each belongs to."""
+
+    values: np.ndarray
+    members: np.ndarray
+
+
 class Items(NamedTuple):
-    """A block of items: ids, distinct shingles, and per size class its minima in order."""
+    """A block of items: ids, distinct shingles, all those of short items, and minima by class."""
 
     ids: list[int]
     shingles: list[np.ndarray]
-    classes: dict[int, list[tuple[np.ndarray, np.ndarray]]]
+    short: Lookup
+    classes: dict[int, list[Lookup]]
+
+
+def _lookup(values: np.ndarray, members: np.ndarray) -> Lookup:
+    order = np.argsort(values)
+    return Lookup(values[order], members[order])
 
 
 def index_items(rows: list[tuple[int, str | None]]) -> Items:
     """Index items by size class. Items of fewer than five words have no shingle and are left out."""
-    ids, sets, by_class = [], [], {}
+    ids, sets, short, by_class = [], [], [], {}
     for item_id, text in rows:
         data = np.frombuffer((text or "").encode(), dtype=np.uint8)
         words = scan_words(data, np.array([0, len(data)]))
         if len(words.hash) < SHINGLE_WORDS:
             continue
         own = np.unique(shingles(words)[0])
-        size = SMALLEST_CLASS
-        while size < len(own):
-            size *= 2
-        by_class.setdefault(size, []).append(len(ids))
+        if len(own) <= SHORT_ITEM:
+            short.append(len(ids))
+        else:
+            size = 2 * SHORT_ITEM
+            while size < len(own):
+                size *= 2
+            by_class.setdefault(size, []).append(len(ids))
         ids.append(item_id)
         sets.append(own)
     classes = {}
     for size, members in by_class.items():
         lows = np.array([[(sets[i] * f).min() for f in _FACTORS] for i in members])
-        orders = [np.argsort(column) for column in lows.T]
-        classes[size] = [(column[o], np.array(members)[o]) for column, o in zip(lows.T, orders)]
-    return Items(ids, sets, classes)
+        classes[size] = [_lookup(column, np.array(members)) for column in lows.T]
+    whole = _lookup(np.concatenate([np.zeros(0, dtype=np.uint64), *[sets[i] for i in short]]),
+                    np.repeat(np.array(short, dtype=int),
+                              np.array([len(sets[i]) for i in short], dtype=int)))
+    return Items(ids, sets, whole, classes)
+
+
+def _matches(lookup: Lookup, sought: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, int]]:
+    """(row, item) for each sought value that an item has."""
+    left = np.searchsorted(lookup.values, sought)
+    right = np.searchsorted(lookup.values, sought, side="right")
+    for at in np.flatnonzero(right > left).tolist():
+        row = int(rows[at])
+        yield from ((row, m) for m in lookup.members[left[at]:right[at]].tolist())
 
 
 def _candidates(hashes: np.ndarray, first: np.ndarray, items: Items) -> set[tuple[int, int]]:
-    """(row, item) pairs of which a window and the item have a common minimum."""
+    """(row, item) pairs that share a short item's shingle, or a minimum of a window and the item."""
     found: set[tuple[int, int]] = set()
     counts = np.diff(first)
-    blocks = -(-counts // SMALLEST_CLASS)
-    rows = np.repeat(np.arange(len(counts)), blocks)
-    if not len(rows):
+    if len(items.short.values):
+        found.update(_matches(items.short, hashes, np.repeat(np.arange(len(counts)), counts)))
+    if not items.classes or not len(hashes):
         return found
+    size = min(items.classes)
+    blocks = -(-counts // (size // 2))
+    rows = np.repeat(np.arange(len(counts)), blocks)
     step = np.arange(len(rows)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
-    lows = [minima(hashes * f, first[rows] + step * SMALLEST_CLASS) for f in _FACTORS]
-    size = SMALLEST_CLASS
+    lows = [minima(hashes * f, first[rows] + step * (size // 2)) for f in _FACTORS]
     while True:
         if size in items.classes:
-            joined = rows[1:] == rows[:-1]
-            for low, (values, members) in zip(lows, items.classes[size]):
+            # A window is a block of half the class size and the next two of its row.
+            joined = [(k, rows[k:] == rows[:-k]) for k in (1, 2)]
+            for low, lookup in zip(lows, items.classes[size]):
                 window = low.copy()
-                window[:-1][joined] = np.minimum(low[:-1], low[1:])[joined]
-                left = np.searchsorted(values, window)
-                right = np.searchsorted(values, window, side="right")
-                for at in np.flatnonzero(right > left).tolist():
-                    found.update((int(rows[at]), int(m)) for m in members[left[at]:right[at]])
+                for k, same in joined:
+                    np.minimum(window[:-k], low[k:], out=window[:-k], where=same)
+                found.update(_matches(lookup, window, rows))
         if size >= max(items.classes):
             return found
         # Two blocks of this class make one of the next.
@@ -94,13 +127,16 @@ def _search(batches: Iterator[pa.RecordBatch], items: Items,
             hashes, first = shingles(scan_words(data, offsets))
             pairs = sorted(_candidates(hashes, first, items)) if items.ids else []
             docs, hits, shares = [], [], []
-            for row, item in pairs:
-                own = hashes[first[row]:first[row + 1]]
-                share = float(np.isin(items.shingles[item], own).mean())
-                if share >= threshold:
-                    docs.append(row0 + row)
-                    hits.append(items.ids[item])
-                    shares.append(share)
+            for row, group in groupby(pairs, key=lambda pair: pair[0]):
+                own = np.sort(hashes[first[row]:first[row + 1]])
+                for _, item in group:
+                    sought = items.shingles[item]
+                    at = np.minimum(np.searchsorted(own, sought), len(own) - 1)
+                    share = float((own[at] == sought).mean())
+                    if share >= threshold:
+                        docs.append(row0 + row)
+                        hits.append(items.ids[item])
+                        shares.append(share)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(docs, type=pa.int64())),
                  pa.array(hits, type=pa.int64()), pa.array(shares, type=pa.float64())],

@@ -123,6 +123,18 @@ def test_benchmark_items_are_found_inside_long_texts(spark, texts):
     assert {r.doc_id for r in kept.collect()} == {d[0] for d in docs} - {d for d, _ in want}
 
 
+def test_short_benchmark_items_are_all_found(spark):
+    """Made-up items of five to eight words, at the start of a text and inside it."""
+    rng = random.Random(9)
+    words = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(5000)]
+    items = [(i, " ".join(rng.choices(words, k=5 + i % 4))) for i in range(2000)]
+    docs = [(i, " ".join([*rng.choices(words, k=i // 4 % 2 * rng.randint(1, 60)), item,
+                          *rng.choices(words, k=60)])) for i, item in items]
+    found = decontaminate.find_items(spark.createDataFrame(docs, "doc_id long, text string"),
+                                     spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted(map(tuple, found.collect())) == [(i, i, 1.0) for i, _ in items]
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = spark.createDataFrame([], SCHEMA)
     bench = spark.createDataFrame([], "item_id long, text string")
