@@ -243,7 +243,22 @@ def _scores(model: Model) -> _Scores:
     return _last_scores[0][1]
 
 
-def _predict(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
+def _middle_fit(logs: np.ndarray, words: np.ndarray, ends: np.ndarray,
+                best: np.ndarray) -> np.ndarray:
+    """Per text, the middle of its words' log probabilities per letter in its best language."""
+    text = np.repeat(np.arange(len(best)), np.diff(ends))
+    size = logs[words, -1]
+    text, words, size = text[size > 0], words[size > 0], size[size > 0]
+    fit = logs[words, best[text]] / size
+    fit = fit[np.lexsort((fit, text))]
+    counts = np.bincount(text, minlength=len(best))
+    found = np.zeros(len(best))
+    found[counts > 0] = fit[(np.cumsum(counts) - counts + counts // 2)[counts > 0]]
+    return found
+
+
+def _predict(batches: Iterator[pa.RecordBatch], model: Model,
+             with_fit: bool) -> Iterator[pa.RecordBatch]:
     memo = _scores(model)
     names = np.array([*model.languages, "und"], dtype=object)
     for batch in batches:
@@ -260,18 +275,26 @@ def _predict(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.Rec
             odds = np.exp(logs - logs.max(axis=1, keepdims=True))
             best = np.where(none, len(model.languages), logs.argmax(axis=1))
             score = np.where(none, 0.0, 1.0 / odds.sum(axis=1))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(row, len(texts)), pa.array(names[best], type=pa.string()),
-                 pa.array(score)], ["row_key", "lang_pred", "score"])
+            found = {"row_key": batch.column(0).slice(row, len(texts)),
+                     "lang_pred": pa.array(names[best], type=pa.string()),
+                     "score": pa.array(score)}
+            if with_fit:
+                found["fit"] = pa.array(_middle_fit(memo.logs, words, ends, best))
+            yield pa.RecordBatch.from_arrays(list(found.values()), list(found))
 
 
-def identify(docs: DataFrame, model: Model, key: str = "doc_id") -> DataFrame:
+def identify(docs: DataFrame, model: Model, key: str = "doc_id",
+             with_fit: bool = False) -> DataFrame:
     """Per row of ``docs``: ``key``, ``lang_pred`` and ``score``, from the whole ``text`` alone.
 
     ``score`` is the probability of the predicted language among the learned ones. Null texts and
     texts without a letter give ``und`` and 0. Ties go to the first language by name.
+
+    ``with_fit`` adds ``fit``: how well that language explains the text, as the log probability per
+    letter of its middle word. A few keys or addresses among the words don't change it much.
     """
     kind = dict(docs.dtypes)[key]
     return docs.select(F.col(key).alias("row_key"), "text").mapInArrow(
-        partial(_predict, model=model), f"row_key {kind}, lang_pred string, score double") \
+        partial(_predict, model=model, with_fit=with_fit),
+        f"row_key {kind}, lang_pred string, score double" + ", fit double" * with_fit) \
         .withColumnRenamed("row_key", key)

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from diamondlake.llm import chat, langid, licenses, mixing, tokencount, tokenfile
 from diamondlake.llm.pieces import load_tokenizer, read_definition
 from diamondlake.session import scratch_path
@@ -152,3 +153,19 @@ def test_exponent_meets_the_entropy(spark):
     powers = shares ** mixing.mixing_exponent(table, 0.95, 100.0)
     weights = powers / powers.sum()
     assert abs(-(weights * np.log(weights)).sum() - 0.95 * np.log(3)) < 1e-4
+
+
+def test_texts_of_no_known_language_are_dropped(spark):
+    """Made-up word salad in two languages, short texts, and texts that neither explains."""
+    rng = random.Random(4)
+    words = {"en": "the house was in a small town and all the children played with their dog",
+             "de": "das haus war in einer kleinen stadt und alle kinder spielten mit ihrem hund"}
+    docs = [(" ".join(rng.choices(words[lang].split(), k=40)), lang) for lang in words
+            for _ in range(40)]
+    docs += [("in", None), ("house", None), ("The dog " + "x9kqzvwj" * 5 + " was small", None)]
+    unknown = [" ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(30)),
+               "wszyscy ludzie rodzą się wolni i równi pod względem swej godności", "12 !", None]
+    rows = [(i, text, lang) for i, (text, lang) in enumerate(docs + [(t, None) for t in unknown])]
+    kept = corpus_pipeline.keep_known_languages(
+        spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(len(docs)))
