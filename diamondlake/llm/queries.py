@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from diamondlake.llm import (blocknames, decontaminate, langid, licenses, mixing, neardups,
-                             substrings, tokencount, tokenfile)
+from diamondlake.llm import (blocknames, collocations, decontaminate, langid, licenses, mixing,
+                             neardups, substrings, tokencount, tokenfile, topk)
 from diamondlake.session import scratch_path
 
 
@@ -72,3 +72,16 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def repeated_substrings(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without strings of 200 bytes that stand elsewhere too."""
     return substrings.remove_repeats(_documents(spark, root))
+
+
+def largest_products(spark: SparkSession, root: str) -> DataFrame:
+    """For every 50th embedding, the five others with the largest inner product."""
+    vectors = spark.read.parquet(f"{root}/embeddings.parquet").select(
+        "vec_id", F.transform("embedding", lambda x: F.floor(256 * x.cast("double"))
+                              .cast("double")).alias("vector"))
+    return topk.top_products(vectors, vectors.where(F.col("vec_id") % 50 == 0), 5)
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 best collocations of each language among phrases found 100 times or more."""
+    return collocations.mine_collocations(_documents(spark, root), 100, 2000)
