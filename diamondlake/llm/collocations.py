@@ -18,6 +18,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -109,7 +110,8 @@ def counted_places(phrases: Phrases, table: np.ndarray) -> list[np.ndarray]:
 def _count(batches: Iterator[pa.RecordBatch], tables: list[Broadcast]) -> Iterator[pa.RecordBatch]:
     """Count the phrases that the last table adds to those counted by the one before it.
 
-    The first pass also counts all words, and the empty phrase once per word.
+    The first pass also counts all words, and the empty phrase once per word. Language and phrase
+    share a column with a line end between them, as one short key is shuffled faster than two.
     """
     for batch in batches:
         names = batch.column(0)
@@ -135,9 +137,9 @@ def _count(batches: Iterator[pa.RecordBatch], tables: list[Broadcast]) -> Iterat
                 rows = np.concatenate((rows, np.arange(len(per_row))))
                 counts = np.concatenate((counts, per_row))
                 texts = pa.concat_arrays([texts, pa.array([""] * len(per_row), type=pa.string())])
-            yield pa.RecordBatch.from_arrays([names.take(pa.array(rows + row0)), texts,
-                                              pa.array(counts.astype(np.int64))],
-                                             ["lang", "phrase", "n"])
+            keys = pc.binary_join_element_wise(names.take(pa.array(rows + row0)), texts, "\n")
+            yield pa.RecordBatch.from_arrays([keys, pa.array(counts.astype(np.int64))],
+                                             ["key", "n"])
 
 
 def _phrase_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,9 +184,11 @@ def frequent_phrases(texts: DataFrame, min_count: int = MIN_COUNT,
     frequent = None
     while True:
         counted = texts.mapInArrow(partial(_count, tables=tables[-2:]),
-                                   "lang string, phrase string, n long") \
-            .groupBy("lang", "phrase").agg(F.sum("n").alias("n")) \
-            .where((F.col("n") >= min_count) | (F.col("phrase") == ""))
+                                   "key string, n long") \
+            .groupBy("key").agg(F.sum("n").alias("n")) \
+            .where((F.col("n") >= min_count) | F.endswith("key", F.lit("\n"))) \
+            .select(F.expr("left(key, length(key) - length(substring_index(key, '\\n', -1)) - 1)")
+                    .alias("lang"), F.substring_index("key", "\n", -1).alias("phrase"), "n")
         counted = staged(counted, "frequent-phrases")
         frequent = counted if frequent is None else frequent.unionByName(counted)
         shorter = counted.where((F.col("phrase") != "")
