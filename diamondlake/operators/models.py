@@ -10,18 +10,21 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from diamondlake.operators.evaluation import isotonic_apply, isotonic_fit
+from diamondlake.operators.evaluation import brier_expr, isotonic_apply, isotonic_fit
 
 SIDE_MEASURES = ("n_games_30", "k_pct_30", "bb_pct_30", "xwoba_30")
 FORM_FEATURES = tuple(f"{side}_{m}" for side in ("home", "away") for m in SIDE_MEASURES)
-# The Elo home-win probability before the game sums up all earlier results.
+# The Elo home-win probability before the game sums up all earlier results. With few games to learn
+# from, form adds more noise to it than it explains, so each fit chooses between the lists.
 FEATURES = (*FORM_FEATURES, "elo_home")
+FEATURE_LISTS = (("elo_home",), FEATURES)
 
 # Stand-in for a missing feature: every measure is a count or a rate >= 0, so trees can split
 # missing values off on their own.
@@ -41,6 +44,12 @@ class TreeParams:
     seed: int = 0
 
 
+# A short fit with the same shrinkage in all, to compare feature lists.
+TRIAL_PARAMS = TreeParams(n_trees=20, learning_rate=0.2)
+# Fit rows are small and every tree reads them several times, so a partition holds many.
+PARTITION_BYTES = 64 << 20
+
+
 class TooFewRows(ValueError):
     """A fit was asked for with fewer training rows than the model needs."""
 
@@ -130,28 +139,64 @@ class WinModel:
         return isotonic_apply(scored, self.knots_x, self.knots_y, "raw", out, P_LO, P_HI)
 
 
+def fit_trees(fit_rows: DataFrame, params: TreeParams, features: Sequence[str]):
+    """Boosted trees on decided rows, gathered into as few partitions as their size allows."""
+    from pyspark.ml.classification import GBTClassifier
+
+    values = feature_vector(fit_rows, features) \
+        .select("features", F.col("home_win").cast("double").alias("label"))
+    size = 8 * (len(features) + 2) * fit_rows.count()
+    values = values.coalesce(1 + size // PARTITION_BYTES).cache()
+    gbt = GBTClassifier(maxIter=params.n_trees, stepSize=params.learning_rate,
+                        maxDepth=params.max_depth, minInstancesPerNode=params.min_rows_per_leaf,
+                        seed=params.seed, featuresCol="features", labelCol="label")
+    try:
+        return gbt.fit(values)
+    finally:
+        values.unpersist()
+
+
+def choose_features(fit_rows: DataFrame, lists: Sequence[Sequence[str]],
+                    params: TreeParams = TRIAL_PARAMS) -> tuple[str, ...]:
+    """The feature list whose trees, fitted on the earlier rows, best predict the last quarter.
+
+    Only the given rows are used, so a model's calibration and test games have no say.
+    """
+    if len(lists) == 1:
+        return tuple(lists[0])
+    trial = calibration_split(fit_rows.drop("slice", "cutoff"), min_fit_rows=1).cache()
+    early, late = (trial.where(F.col("slice") == part) for part in ("fit", "calib"))
+
+    def error(features: Sequence[str]) -> float:
+        scored = raw_score(fit_trees(early, params, features), late, features)
+        return scored.agg(brier_expr("raw", "home_win")).first()[0]
+
+    with ThreadPoolExecutor(len(lists)) as pool:
+        errors = list(pool.map(error, lists))
+    trial.unpersist()
+    return tuple(lists[errors.index(min(errors))])
+
+
 def fit_win_model(train: DataFrame, params: TreeParams = TreeParams(),
-                  features: Sequence[str] = FEATURES) -> WinModel:
+                  feature_lists: Sequence[Sequence[str]] = FEATURE_LISTS) -> WinModel:
     """Boosted trees on the earlier rows, isotonic calibration on the last quarter.
 
-    Fewer than MIN_FIT_ROWS decided training rows is an error.
+    Of several feature lists, the fit rows choose one. Fewer than MIN_FIT_ROWS decided training
+    rows is an error, and so is an unknown feature.
     """
-    from pyspark.ml.classification import GBTClassifier
-
+    unknown = {name for features in feature_lists for name in features} - set(train.columns)
+    if unknown:
+        raise ValueError(f"unknown features: {sorted(unknown)}")
     decided = train.where(F.col("home_win").isNotNull())
     n_train = decided.count()
     if n_train < MIN_FIT_ROWS:
         raise TooFewRows(f"{n_train} training rows; at least {MIN_FIT_ROWS} are needed")
     split = calibration_split(decided, min_fit_rows=1).cache()
-    fit_rows = feature_vector(split.where(F.col("slice") == "fit"), features) \
-        .withColumn("label", F.col("home_win").cast("double")).cache()
-    gbt = GBTClassifier(maxIter=params.n_trees, stepSize=params.learning_rate,
-                        maxDepth=params.max_depth, minInstancesPerNode=params.min_rows_per_leaf,
-                        seed=params.seed, featuresCol="features", labelCol="label")
-    trees = gbt.fit(fit_rows)
+    fit_rows = split.where(F.col("slice") == "fit")
+    features = choose_features(fit_rows, feature_lists)
+    trees = fit_trees(fit_rows, params, features)
     calib = raw_score(trees, split.where(F.col("slice") == "calib"), features)
     xs, ys = isotonic_fit(calib, p="raw", y="home_win")
     calib_start = split.select("cutoff").first()[0]
-    fit_rows.unpersist()
     split.unpersist()
-    return WinModel(trees, xs, np.clip(ys, P_LO, P_HI), calib_start, tuple(features))
+    return WinModel(trees, xs, np.clip(ys, P_LO, P_HI), calib_start, features)

@@ -147,13 +147,6 @@ def bullpen_game_stats(pitcher_stats: DataFrame) -> DataFrame:
     return out.select(*BULLPEN_GAME_COLUMNS)
 
 
-def game_rollups(pitches: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The pitcher, batting-team and bullpen rollups from one shared pitch summary."""
-    summary = pitch_side_summary(pitches)
-    pitchers = pitcher_game_stats(pitches, summary)
-    return pitchers, team_game_stats(pitches, summary), bullpen_game_stats(pitchers)
-
-
 def batting_order(pitches: DataFrame) -> DataFrame:
     """Batters ranked by first at-bat within each game and batting team, not capped at nine."""
     sides = attribute_sides(pitches)

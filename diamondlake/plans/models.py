@@ -4,18 +4,26 @@ boosted-tree home-win model, and its walk-forward evaluation."""
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from diamondlake.operators import comparison as cmp
 from diamondlake.operators import evaluation as ev
 from diamondlake.operators import models as md
+from diamondlake.operators import pregame as pre
+from diamondlake.operators import rollups
+from diamondlake.operators.features import attach_game_order
+from diamondlake.operators.identity import stack_home_away
 from diamondlake.operators.ratings import elo_probabilities
-from diamondlake.plans.common import GAMES_SQL, games, with_views
+from diamondlake.plans.common import GAMES_SQL, feed, games, pitches, with_views
 from diamondlake.plans.identity import team_crosswalk_rows
 from diamondlake.plans.pitching import team_form
 from diamondlake.plans.warehouse import Warehouse
+from diamondlake.session import scratch_path
 from diamondlake.sources.tables import table_exists
 
 N_SPLITS = 5
@@ -28,9 +36,23 @@ def training_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def model_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Training rows with the Elo home-win probability before each game."""
-    elo = elo_probabilities(games(spark, root)).select("game_pk", F.col("p_home").alias("elo_home"))
-    return training_rows(spark, root).join(elo, "game_pk", "left")
+    """Every game, played or not, with both teams' form, ratings and Elo probability before it."""
+    all_games = games(spark, root).cache()
+    sides = pre.game_sides(all_games, stack_home_away(all_games, feed(spark, root, "pitch_feed")))
+    form = pre.team_form_before(
+        sides, attach_game_order(rollups.team_game_stats(pitches(spark, root)), all_games))
+    by_game = form.groupBy("game_pk").agg(*(
+        F.max(F.when(F.col("side") == side, F.col(name))).alias(f"{side}_{name}")
+        for side in ("home", "away") for name in md.SIDE_MEASURES))
+    elo = elo_probabilities(all_games).select("game_pk", F.col("p_home").alias("elo_home"),
+                                              "home_rating", "away_rating")
+    rows = all_games.select("game_pk", "game_date", "season", "home_win") \
+        .join(by_game, "game_pk", "left").join(elo, "game_pk", "left")
+    # Fits read these few columns of each game many times over.
+    path = scratch_path(spark, "model-rows")
+    rows.write.parquet(path)
+    all_games.unpersist()
+    return spark.read.parquet(path)
 
 
 def training_frame(spark: SparkSession, root: str) -> DataFrame:
@@ -54,27 +76,37 @@ def default_cutoff(decided: DataFrame) -> dt.date:
 
 
 def store_model(spark: SparkSession, model: md.WinModel, wh: Warehouse) -> str:
-    """Save the trees and the calibration knots under the model's cutoff date."""
+    """Save the trees under the model's cutoff date, with its features and calibration knots."""
     path = f"{wh.models}/cutoff={model.cutoff}"
     model.trees.write().overwrite().save(f"{path}/trees")
-    knots = spark.createDataFrame(
-        [(float(x), float(y)) for x, y in zip(model.knots_x, model.knots_y)],
-        "raw double, p_home double")
-    knots.withColumn("cutoff", F.lit(model.cutoff)).write.mode("overwrite") \
-        .parquet(f"{path}/knots")
+    knots = [(float(x), float(y)) for x, y in zip(model.knots_x, model.knots_y)]
+    spark.createDataFrame(
+        [(model.cutoff, list(model.features), knots)],
+        "cutoff date, features array<string>, knots array<struct<raw:double,p_home:double>>") \
+        .coalesce(1).write.mode("overwrite").parquet(f"{path}/calibration")
     return path
 
 
 def load_model(spark: SparkSession, cutoff: dt.date, wh: Warehouse) -> md.WinModel | None:
     """The model stored for a cutoff date, or None."""
     path = f"{wh.models}/cutoff={cutoff}"
-    if not table_exists(spark, f"{path}/knots"):
+    if not table_exists(spark, f"{path}/calibration"):
         return None
     from pyspark.ml.classification import GBTClassificationModel
 
-    knots = spark.read.parquet(f"{path}/knots").orderBy("raw", "p_home").toPandas()
-    return md.WinModel(GBTClassificationModel.load(f"{path}/trees"), knots["raw"].to_numpy(),
-                       knots["p_home"].to_numpy(), None, cutoff=cutoff)
+    stored = spark.read.parquet(f"{path}/calibration").first()
+    return md.WinModel(GBTClassificationModel.load(f"{path}/trees"),
+                       np.array([knot["raw"] for knot in stored["knots"]]),
+                       np.array([knot["p_home"] for knot in stored["knots"]]), None,
+                       tuple(stored["features"]), cutoff)
+
+
+def stored_cutoffs(spark: SparkSession, wh: Warehouse) -> list[dt.date]:
+    """The cutoff dates of all stored models, in order."""
+    if not table_exists(spark, wh.models):
+        return []
+    found = spark.read.parquet(f"{wh.models}/cutoff=*/calibration").select("cutoff")
+    return sorted(row["cutoff"] for row in found.collect())
 
 
 def fit_job(spark: SparkSession, rows: DataFrame, cutoff: dt.date,
@@ -90,7 +122,7 @@ def fit_job(spark: SparkSession, rows: DataFrame, cutoff: dt.date,
 
 def fit_win_model(spark: SparkSession, root: str, cutoff: dt.date | None = None) -> DataFrame:
     """Fit on games before the cutoff and give each later decided game its probability."""
-    rows = model_rows(spark, root).cache()
+    rows = model_rows(spark, root)
     decided = rows.where(F.col("home_win").isNotNull())
     cutoff = cutoff or default_cutoff(decided)
     model = fit_job(spark, rows, cutoff, Warehouse.fresh(spark))
@@ -104,7 +136,7 @@ def predict_home_win(spark: SparkSession, root: str, cutoff: dt.date | None = No
 
     A model that ``wh`` holds for the cutoff is used; otherwise one is fitted and stored there.
     """
-    rows = model_rows(spark, root).cache()
+    rows = model_rows(spark, root)
     decided = rows.where(F.col("home_win").isNotNull())
     cutoff = cutoff or default_cutoff(decided)
     wh = wh or Warehouse.fresh(spark)
@@ -113,38 +145,76 @@ def predict_home_win(spark: SparkSession, root: str, cutoff: dt.date | None = No
                                                                                "p_home")
 
 
-def walk_forward_predictions(spark: SparkSession, rows: DataFrame, n_splits: int = N_SPLITS,
-                             min_train_frac: float = MIN_TRAIN_FRAC) -> DataFrame:
-    """Each test fold's games scored by a model fitted on all earlier dates.
+def walk_forward_model(spark: SparkSession, root: str) -> DataFrame:
+    """Pooled n, Brier, log loss and calibration error of the model over all test folds.
 
-    Folds are fitted concurrently (each fit is a series of Spark jobs driven from its own
-    thread); the union of their predictions is one DataFrame.
+    A fold with too few earlier games for a fit gets their bounded home-win share.
     """
-    decided = rows.where(F.col("home_win").isNotNull())
-    folded = ev.assign_folds(decided, n_splits, min_train_frac).cache()
-    starts = folded.where(F.col("fold") > 0).groupBy("fold").agg(F.min("game_date").alias("s"))
-    bounds = sorted((r["fold"], r["s"]) for r in starts.collect())
+    decided = model_rows(spark, root).where(F.col("home_win").isNotNull())
+    found = cmp.fold_predictions(decided, {"model": cmp.win_model(or_rate=True)}, N_SPLITS,
+                                 MIN_TRAIN_FRAC)
+    return ev.evaluate(found)
 
-    def one(fold_start):
-        fold, start = fold_start
-        model = fit_job(spark, folded, start)
-        test = folded.where(F.col("fold") == fold)
-        return model.predict(test).select("game_pk", "fold", F.col("p_home").alias("p"),
-                                          F.col("home_win").alias("y"))
 
-    with ThreadPoolExecutor(max_workers=len(bounds)) as pool:
-        parts = list(pool.map(one, bounds))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+# What the compared model learns from: the training frame's form and both ratings.
+COMPARED_FEATURES = ("home_k_pct_30", "home_xwoba_30", "away_k_pct_30", "away_xwoba_30",
+                     "home_rating", "away_rating")
 
 
-def walk_forward_model(spark: SparkSession, root: str) -> DataFrame:
-    """Pooled n, Brier, log loss and calibration error of the model over all test folds."""
-    rows = model_rows(spark, root).cache()
-    pred = walk_forward_predictions(spark, rows).cache()
-    return ev.evaluate(pred)
+def predictor_comparison(spark: SparkSession, root: str,
+                         predictors: Mapping[str, cmp.Predictor] | None = None,
+                         features: Sequence[str] = COMPARED_FEATURES) -> DataFrame:
+    """Score predictors on the same walk-forward folds, one row per fold.
+
+    By default the home-win rate, Elo and the calibrated model with the given features are compared.
+    """
+    decided = model_rows(spark, root).where(F.col("home_win").isNotNull())
+    predictors = predictors or {"rate": cmp.home_rate, "elo": cmp.from_column("elo_home"),
+                                "model": cmp.win_model(features)}
+    scores = cmp.compare_predictors(decided, predictors, N_SPLITS, MIN_TRAIN_FRAC)
+    return ev.walk_forward_folds(decided, N_SPLITS, MIN_TRAIN_FRAC) \
+        .select("fold", "test_start", "n_train", "n_test").join(scores, "fold", "left").drop("fold")
+
+
+def fit_season_models(spark: SparkSession, rows: DataFrame, wh: Warehouse) -> list[dt.date]:
+    """Fit and store a model for 1 January of each year with games, from all games before it.
+
+    Years with too few earlier games get none. Returns the cutoff dates of the new models.
+    """
+    years = [row[0] for row in rows.select(F.year("game_date")).distinct().collect() if row[0]]
+
+    def fit(year: int) -> dt.date | None:
+        try:
+            return fit_job(spark, rows, dt.date(year, 1, 1), wh).cutoff
+        except md.TooFewRows:
+            return None
+
+    with ThreadPoolExecutor(cmp.PARALLEL_FITS) as pool:
+        return sorted(cutoff for cutoff in pool.map(fit, years) if cutoff)
+
+
+def forecast_games(spark: SparkSession, rows: DataFrame, wh: Warehouse) -> DataFrame:
+    """Every game's probability from the newest stored model whose cutoff is not after its date.
+
+    Games before all models, or without a date, get NULLs. Nothing is fitted.
+    """
+    cutoffs = stored_cutoffs(spark, wh)
+    day = F.col("game_date")
+    first = day.isNull() | (day < F.lit(cutoffs[0])) if cutoffs else F.lit(True)
+    found = rows.where(first).select("game_pk", F.lit(None).cast("date").alias("model_cutoff"),
+                                     F.lit(None).cast("double").alias("p_home"))
+    for cutoff, until in zip(cutoffs, [*cutoffs[1:], None]):
+        its = rows.where((day >= F.lit(cutoff)) & (day < F.lit(until) if until else F.lit(True)))
+        found = found.unionByName(load_model(spark, cutoff, wh).predict(its).select(
+            "game_pk", F.lit(cutoff).alias("model_cutoff"), "p_home"))
+    return found
+
+
+def season_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    """Store one model per season, then forecast all games with the newest one before each."""
+    rows, wh = model_rows(spark, root), Warehouse.fresh(spark)
+    fit_season_models(spark, rows, wh)
+    return forecast_games(spark, rows, wh)
 
 
 # ---------------------------------------------------------------- SQL restatements

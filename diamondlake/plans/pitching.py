@@ -118,15 +118,16 @@ def ingest_pitches(spark: SparkSession, root: str, season: int | None = None) ->
 
 
 def build_rollups_job(spark: SparkSession, stored_pitches: DataFrame, wh: Warehouse,
-                      seasons: int | list[int]) -> dict[str, int]:
-    """Refresh the three per-game rollups of the given seasons from stored pitches.
+                      seasons: int | list[int] | None = None) -> dict[str, int]:
+    """Refresh the three per-game rollups of the given seasons, or of all, from stored pitches.
 
     Pitcher and team rollups share one partial aggregate of the pitches; the pitcher rollup is
     written first and read back for the bullpen rollup. All seasons go through one plan and
     one dynamic partition overwrite per table.
     """
-    seasons = [seasons] if isinstance(seasons, int) else list(seasons)
-    season_pitches = stored_pitches.where(F.col("season").isin(seasons))
+    seasons = [seasons] if isinstance(seasons, int) else seasons
+    chosen = F.lit(True) if seasons is None else F.col("season").isin(list(seasons))
+    season_pitches = stored_pitches.where(chosen)
     summary = rollups.pitch_side_summary(season_pitches)
     pitchers = rollups.pitcher_game_stats(season_pitches, summary)
     teams = rollups.team_game_stats(season_pitches, summary)
@@ -135,7 +136,7 @@ def build_rollups_job(spark: SparkSession, stored_pitches: DataFrame, wh: Wareho
               "team_rollup": replace_partition(teams, wh.team_game_stats, ["season"])}
     summary.unpersist()
     if counts["pitcher_rollup"]:
-        stored = spark.read.parquet(wh.pitcher_game_stats).where(F.col("season").isin(seasons))
+        stored = spark.read.parquet(wh.pitcher_game_stats).where(chosen)
         counts["bullpen_rollup"] = replace_partition(rollups.bullpen_game_stats(stored),
                                                      wh.bullpen_game_stats, ["season"])
     else:
@@ -184,11 +185,7 @@ def build_features(spark: SparkSession, root: str, season: int | None = None) ->
     if season is None:
         season = latest_value(stored, "season")
     wh = Warehouse.fresh(spark)
-    pitchers, teams, bullpens = rollups.game_rollups(stored.where(F.col("season") <= season))
-    replace_partition(pitchers, wh.pitcher_game_stats, ["season"])
-    replace_partition(teams, wh.team_game_stats, ["season"])
-    replace_partition(rollups.bullpen_game_stats(spark.read.parquet(wh.pitcher_game_stats)),
-                      wh.bullpen_game_stats, ["season"])
+    build_rollups_job(spark, stored.where(F.col("season") <= season), wh)
     build_features_job(spark, wh, games(spark, root), season)
     return read_table(spark, wh.team_features).where(F.col("season") == season).select(
         "game_pk", "team", "season", "game_date", *feat.feature_columns(feat.TEAM_MEASURES,

@@ -11,7 +11,7 @@ TABLES = (
     "bullpen_game_stats", "standings", "live_lineups", "team_crosswalk", "park_reference",
     "team_features", "pitcher_features", "bullpen_features", "quotes", "quote_snapshots",
     "team_batting_season", "models", "rejected_fills", "player_batting_season",
-    "player_pitching_season", "batter_game_stats", "batter_features",
+    "player_pitching_season", "batter_game_stats", "batter_features", "pregame_features",
 )
 
 

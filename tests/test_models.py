@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 
 import numpy as np
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from landed import data_root
+from diamondlake.operators import comparison
 from diamondlake.operators import models as md
 from diamondlake.plans import models as jobs
 from diamondlake.plans.warehouse import Warehouse
@@ -60,7 +62,7 @@ def test_fit_beats_constant_and_stays_bounded(spark, fitted):
 
 def test_predictions_are_monotone_in_raw_score(spark, fitted):
     rows, _, cutoff, model = fitted
-    scored = md.raw_score(model.trees, rows.where(F.col("game_date") >= F.lit(cutoff)))
+    scored = md.raw_score(model.trees, rows.where(F.col("game_date") >= F.lit(cutoff)), model.features)
     out = model.predict(rows.where(F.col("game_date") >= F.lit(cutoff))).select("game_pk", "p_home") \
         .join(scored.select("game_pk", "raw"), "game_pk").toPandas().sort_values("raw")
     assert (np.diff(out["p_home"].to_numpy()) >= -1e-12).all()
@@ -86,10 +88,13 @@ def _synthetic_rows(spark, n):
     return spark.createDataFrame(rows, schema)
 
 
-def test_fit_needs_fifty_training_rows(spark):
+def test_fit_needs_fifty_training_rows_and_known_features(spark):
+    one_list = (md.FEATURES,)
     with pytest.raises(md.TooFewRows):
         md.fit_win_model(_synthetic_rows(spark, 49))
-    model = md.fit_win_model(_synthetic_rows(spark, 50), md.TreeParams(n_trees=5))
+    with pytest.raises(ValueError, match="no_such_column"):
+        md.fit_win_model(_synthetic_rows(spark, 50), feature_lists=[("no_such_column",)])
+    model = md.fit_win_model(_synthetic_rows(spark, 50), md.TreeParams(n_trees=5), one_list)
     out = model.predict(_synthetic_rows(spark, 10)).toPandas()
     assert out["p_home"].between(0.02, 0.98).all()
 
@@ -99,6 +104,42 @@ def test_a_stored_model_predicts_as_the_fitted_one(spark, fitted):
     wh = Warehouse.fresh(spark)
     jobs.store_model(spark, model, wh)
     loaded = jobs.load_model(spark, cutoff, wh)
+    assert loaded.features == model.features and jobs.stored_cutoffs(spark, wh) == [cutoff]
     assert loaded.predict(rows).select("game_pk", "p_home").exceptAll(
         model.predict(rows).select("game_pk", "p_home")).isEmpty()
     assert jobs.load_model(spark, dt.date(1999, 1, 1), wh) is None
+
+
+def test_games_get_the_newest_model_before_them(spark, fitted):
+    rows, _, _, model = fitted
+    wh = Warehouse.fresh(spark)
+    assert jobs.forecast_games(spark, rows, wh).where("p_home is not null").isEmpty()
+    for cutoff in (dt.date(2023, 1, 1), dt.date(2024, 1, 1)):
+        jobs.store_model(spark, dataclasses.replace(model, cutoff=cutoff), wh)
+    found = jobs.forecast_games(spark, rows, wh)
+    assert found.exceptAll(jobs.forecast_games(spark, rows, wh)).isEmpty()
+    want = rows.join(model.predict(rows).select("game_pk", "p_home"), "game_pk").select(
+        "game_pk", F.expr("""case when game_date >= '2024-01-01' then date'2024-01-01'
+                             when game_date >= '2023-01-01' then date'2023-01-01' end""")
+        .alias("model_cutoff"), "p_home") \
+        .withColumn("p_home", F.when(F.col("model_cutoff").isNotNull(), F.col("p_home")))
+    assert found.count() == rows.count() and found.exceptAll(want).isEmpty()
+
+
+def test_predictors_share_folds_and_never_see_an_outcome(spark):
+    rows = _synthetic_rows(spark, 120)
+    seen = {}
+
+    def peeking(train, test):
+        assert "home_win" not in test.columns
+        seen[train.count()] = test.count()
+        return test.select("game_pk", F.lit(0.25).alias("p"))
+
+    found = comparison.compare_predictors(
+        rows, {"own": peeking, "rate": comparison.home_rate, "model": comparison.win_model(("elo_home",)),
+               "column": comparison.from_column("elo_home")}, 2, 0.3)
+    got = {row["fold"]: row for row in found.collect()}
+    assert seen == {36: 42, 78: 42}
+    assert got[1]["model_brier"] is None and got[2]["model_brier"] is not None
+    assert got[1]["own_brier"] == got[2]["own_brier"] == (0.75 ** 2 + 0.25 ** 2) / 2
+    assert abs(got[1]["rate_log_loss"] - np.log(2)) < 1e-9
