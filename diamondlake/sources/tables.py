@@ -7,10 +7,12 @@ assumed; publishing is not atomic across several tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from diamondlake.session import checkpoint_root
+
 
 class SchemaMismatch(ValueError):
     """A batch carries columns that the stored table does not have."""
@@ -37,19 +39,21 @@ def _write_counted(df: DataFrame, path: str, mode: str, partition_cols: list[str
                    cluster: bool = False, overwrite: str = "static") -> int:
     """Write a batch, unless it is empty, and return its number of rows.
 
-    The batch is kept while it is counted and written, so its plan runs once.
+    Rows are counted as they are written, so the batch is neither stored nor computed for it. A
+    partitioned write of no rows changes nothing unless it replaces the whole table, so only other
+    writes look for a first row beforehand.
     """
-    df = df.persist()
-    try:
-        n = df.count()
-        if n:
-            writer = _clustered(df, partition_cols or [], cluster).write.mode(mode) \
-                .option("partitionOverwriteMode", overwrite)
-            writer = writer.partitionBy(*partition_cols) if partition_cols else writer
-            writer.parquet(path)
-        return n
-    finally:
-        df.unpersist()
+    replaces = mode == "overwrite" and overwrite == "static"
+    if (replaces or not partition_cols) and df.isEmpty():
+        return 0
+    written = Observation()
+    # Observed behind the shuffle: tasks that run again there are not counted twice.
+    writer = _clustered(df, partition_cols or [], cluster) \
+        .observe(written, F.count(F.lit(1)).alias("n")).write.mode(mode) \
+        .option("partitionOverwriteMode", overwrite)
+    writer = writer.partitionBy(*partition_cols) if partition_cols else writer
+    writer.parquet(path)
+    return written.get["n"]
 
 
 def _clustered(df: DataFrame, cols: list[str], cluster: bool) -> DataFrame:
@@ -118,6 +122,37 @@ def conform_to_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame
     return conform_to_schema(df, spark.read.parquet(path).schema)
 
 
+def replace_keys(rows: DataFrame, path: str, key: str, partition_col: str,
+                 keys: DataFrame | None = None) -> None:
+    """Replace all stored rows of some keys by ``rows``, rewriting only the partitions concerned.
+
+    ``keys`` are those of ``rows`` unless given; keys without a row are removed. A scan of the key
+    column alone finds the partitions that hold them, so a key may move to another one. The new
+    partitions are checkpointed in the shared folder before they replace the old ones.
+    """
+    spark = rows.sparkSession
+    keys = (rows if keys is None else keys).select(key).distinct()
+    old = spark.read.parquet(path)
+    rows = conform_to_schema(rows, old.schema)
+    touched = old.select(key, partition_col).join(keys, key, "left_semi").select(partition_col) \
+        .union(rows.select(partition_col)).distinct()
+    # One value per partition folder.
+    values = {row[0] for row in touched.collect()}
+
+    def among(found: set) -> Column:
+        listed = F.col(partition_col).isin([value for value in found if value is not None])
+        return F.coalesce(listed, F.lit(None in found))
+
+    merged = old.where(among(values)).join(keys, key, "left_anti").unionByName(rows) \
+        .checkpoint(eager=True)
+    filled = {row[0] for row in merged.select(partition_col).distinct().collect()}
+    whole = filled != values
+    if whole:  # Overwriting single partitions can't empty one.
+        merged = merged.unionByName(old.where(~among(values))).checkpoint(eager=True)
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "static" if whole else "dynamic") \
+        .partitionBy(partition_col).parquet(path)
+
+
 def upsert_by_key(spark: SparkSession, batch: DataFrame, path: str, key: str,
                   order_col: str | None = None, partition_cols: list[str] | None = None,
                   schema: StructType | None = None) -> int:
@@ -125,9 +160,9 @@ def upsert_by_key(spark: SparkSession, batch: DataFrame, path: str, key: str,
 
     Within the batch the row with the greatest ``order_col`` wins (whole-row replace, so absent
     fields become NULL). Stored rows whose key is in the batch are dropped, wherever they are,
-    so a key that changes partition moves. The merged table is checkpointed to the shared
-    checkpoint folder before it replaces the stored one, so the write never reads the files it
-    overwrites. Returns the number of batch rows applied.
+    so a key that changes partition moves. A table with one partition column has only the
+    partitions rewritten that hold or get a row of the batch. Returns the number of batch rows
+    applied.
     """
     if batch.isEmpty():
         return 0
@@ -138,17 +173,18 @@ def upsert_by_key(spark: SparkSession, batch: DataFrame, path: str, key: str,
         batch = latest.select(key, *[F.col(f"_r.{c}").alias(c) for c in rest]).select(*batch.columns)
     else:
         batch = batch.dropDuplicates([key])
-    if table_exists(spark, path):
-        old = spark.read.parquet(path)
-        batch = conform_to_schema(batch, old.schema)
-        kept = old.join(batch.select(key), on=key, how="left_anti")
-        merged = kept.unionByName(batch)
-    elif schema is not None:
-        merged = conform_to_schema(batch, schema)
-    else:
-        merged = batch
-    merged = merged.checkpoint(eager=True)
+    checkpoint_root(spark)
+    batch = batch.checkpoint(eager=True)
     n = batch.count()
+    if not table_exists(spark, path):
+        merged = batch if schema is None else conform_to_schema(batch, schema)
+    elif partition_cols and len(partition_cols) == 1:
+        replace_keys(batch, path, key, partition_cols[0])
+        return n
+    else:
+        old = spark.read.parquet(path)
+        merged = old.join(batch.select(key), on=key, how="left_anti") \
+            .unionByName(conform_to_schema(batch, old.schema)).checkpoint(eager=True)
     writer = merged.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_cols:
         writer = writer.partitionBy(*partition_cols)
