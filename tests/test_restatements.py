@@ -12,7 +12,7 @@ from landed import data_root
 from oracle import assert_same
 
 PLAN_MODULES = ["pitching", "schedule", "identity", "markets", "ratings", "ingest", "reports",
-                "models", "betting", "players", "audit"]
+                "models", "betting", "players", "audit", "pregame"]
 
 
 def _jobs():
