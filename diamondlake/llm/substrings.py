@@ -1,8 +1,8 @@
 """Removal of every byte inside a long string that stands anywhere else in the corpus.
 
 A string of ``LENGTH`` bytes is represented by the smallest hash among its ``GRAM``-byte parts,
-which depends on its content alone. Neighbouring strings share their gram, so a text becomes a few
-runs of strings instead of one row per byte. Only runs whose gram stands elsewhere can hold a
+which depends on its content alone. Neighbouring strings share their gram's place, so a text becomes
+short runs of strings instead of one row per byte. Only runs whose gram stands elsewhere can hold a
 repeated string:
 
 1. runs with equal content are repeated as a whole, and counting shows them;
@@ -36,19 +36,31 @@ _GRAMS = LENGTH - GRAM + 1
 _SHIFT = bytes((b + 1) % 256 for b in range(256))
 
 
+def smallest_places(grams: np.ndarray, n: int) -> np.ndarray:
+    """Where the smallest gram of each of the first ``n`` strings stands, the first one if repeated."""
+    best, width = np.arange(len(grams)), 1
+
+    def first_of(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return np.where(grams[b] < grams[a], b, a)
+
+    while 2 * width <= _GRAMS:
+        best = first_of(best[:-width], best[width:])
+        width *= 2
+    return first_of(best[:n], best[_GRAMS - width:_GRAMS - width + n])
+
+
 def cut_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """(row, start in row, number of strings, gram, content hash, gram repeats) of all runs."""
+    """(row, start in row, number of strings, gram, content hash) of all runs.
+
+    A run's strings share the place of their smallest gram, so there are at most ``_GRAMS`` of them
+    however often a text repeats itself.
+    """
     n = len(data) - LENGTH + 1
     if n <= 0:
-        return (np.zeros(0, dtype=np.int64),) * 3 + (np.zeros(0, dtype=np.uint64),) * 2 + \
-            (np.zeros(0, dtype=bool),)
+        return (np.zeros(0, dtype=np.int64),) * 3 + (np.zeros(0, dtype=np.uint64),) * 2
     hashes = prefix_hashes(data)
     grams = hashes(np.arange(len(data) - GRAM + 1), GRAM)
-    low, width = grams, 1
-    while 2 * width <= _GRAMS:
-        low = np.minimum(low[:-width], low[width:])
-        width *= 2
-    low = np.minimum(low[:n], low[_GRAMS - width:_GRAMS - width + n])
+    low = smallest_places(grams, n)
     row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
     inside = row[:n] == row[LENGTH - 1:]
     new = np.ones(n, dtype=bool)
@@ -56,31 +68,23 @@ def cut_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     starts = np.flatnonzero(new & inside)
     runs = np.cumsum(new & inside) - 1
     counts = np.bincount(runs[inside], minlength=len(starts))
-    # A gram that stands twice in one run may mean that the run repeats itself.
-    reach = counts + _GRAMS - 1
-    ends = np.cumsum(reach)
-    at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - reach), reach)
-    equal = grams[at] == np.repeat(low[starts], reach)
-    again = np.add.reduceat(equal, ends - reach, dtype=np.int64) > 1 if len(starts) else \
-        np.zeros(0, dtype=bool)
-    return (row[starts], starts - offsets[row[starts]], counts, low[starts],
-            hashes(starts, counts + LENGTH - 1), again)
+    return (row[starts], starts - offsets[row[starts]], counts, grams[low[starts]],
+            hashes(starts, counts + LENGTH - 1))
 
 
-_RUNS = "doc_id long, text_key long, start long, strings long, gram long, content long, " \
-    "again boolean"
+_RUNS = "doc_id long, text_key long, start long, strings long, gram long, content long"
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row0, data, offsets in text_slices(batch.column(2)):
-            row, start, strings, gram, content, again = cut_runs(data, offsets)
+            row, start, strings, gram, content = cut_runs(data, offsets)
             take = pa.array(row + row0)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(take), batch.column(1).take(take), pa.array(start),
                  pa.array(strings), pa.array(gram.view(np.int64)),
-                 pa.array(content.view(np.int64)), pa.array(again)],
-                ["doc_id", "text_key", "start", "strings", "gram", "content", "again"])
+                 pa.array(content.view(np.int64))],
+                ["doc_id", "text_key", "start", "strings", "gram", "content"])
 
 
 def _run_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,26 +122,21 @@ def shared_parts(grams: np.ndarray, runs: list[bytes]) -> tuple[np.ndarray, np.n
     Runs of one gram can only share a string at the same distance from it. Such a string holds one
     of the ``LENGTH - STEP`` bytes long windows that begin a multiple of ``STEP`` before the gram,
     and reaches at most ``STEP`` bytes beyond it. So a run's part spans its windows that other runs
-    have too, and is empty if there are none. Grams that stand several times in a run have no such
-    distance, and all their runs stay whole.
+    have too, and is empty if there are none.
     """
     data = np.frombuffer(b"".join(runs), dtype=np.uint8)
     sizes = np.array([len(run) for run in runs])
-    ends = np.cumsum(sizes)
+    begins = np.cumsum(sizes) - sizes
     hashes = prefix_hashes(data)
-    places = np.arange(len(data) - GRAM + 1)
-    at = np.flatnonzero(hashes(places, GRAM) == np.repeat(grams, sizes)[:len(places)])
-    owner = np.searchsorted(ends, at, side="right")
-    at, owner = at[at + GRAM <= ends[owner]], owner[at + GRAM <= ends[owner]]
-    times = np.bincount(owner, minlength=len(runs))
-    whole = np.isin(grams, grams[times != 1])
-    low, high = np.where(whole, 0, sizes), np.where(whole, sizes, 0)
-    at, owner = at[~whole[owner]], owner[~whole[owner]]
+    # The gram is where the run's first string has its smallest one.
+    of_first = hashes(begins[:, None] + np.arange(_GRAMS), GRAM)
+    at = begins + np.argmin(of_first, axis=1)
+    low, high = sizes.copy(), np.zeros(len(runs), dtype=np.int64)
     for before in range(0, LENGTH - GRAM, STEP):
-        begin = at - before - (ends - sizes)[owner]
-        fits = (begin >= 0) & (begin + LENGTH - STEP <= sizes[owner])
-        run, begin = owner[fits], begin[fits]
-        window = mix(hashes(at[fits] - before, np.full(len(run), LENGTH - STEP)) ^ grams[run])
+        begin = at - before - begins
+        run = np.flatnonzero((begin >= 0) & (begin + LENGTH - STEP <= sizes))
+        begin = begin[run]
+        window = mix(hashes(at[run] - before, np.full(len(run), LENGTH - STEP)) ^ grams[run])
         _, which, uses = np.unique(window, return_inverse=True, return_counts=True)
         run, begin = run[uses[which] > 1], begin[uses[which] > 1]
         low[run] = np.minimum(low[run], np.maximum(begin - STEP, 0))
@@ -212,15 +211,14 @@ def _with_repeated_grams(runs: DataFrame) -> DataFrame:
     """The runs whose gram stands elsewhere too, and how their strings are to be compared."""
     # With the nulls ruled out here, both uses of the counts have one plan and share its shuffle.
     contents = runs.where("gram is not null and content is not null") \
-        .groupBy("gram", "content").agg(F.count("*").alias("places"), F.max("again").alias("again"))
+        .groupBy("gram", "content").agg(F.count("*").alias("places"))
     shared = contents.groupBy("gram").agg(
-        F.count("*").alias("kinds"), F.sum("places").alias("all_places"),
-        F.max("again").alias("any_again")).where("all_places > 1 or any_again")
-    return runs.drop("again").join(
+        F.count("*").alias("kinds"), F.sum("places").alias("all_places")).where("all_places > 1")
+    return runs.join(
         contents.join(shared, "gram").select(
             "gram", "content", (F.col("places") > 1).alias("whole"),
-            ((F.col("kinds") > 1) | F.col("again")).alias("compared"),
-            (F.col("kinds") > CROWD).alias("crowded")), ["gram", "content"])
+            (F.col("kinds") > 1).alias("compared"), (F.col("kinds") > CROWD).alias("crowded")),
+        ["gram", "content"])
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:

@@ -89,18 +89,22 @@ def test_suffix_array_sorts_all_suffixes():
 def test_repeated_strings_go_and_nothing_else(spark, texts, monkeypatch, crowd):
     monkeypatch.setattr(substrings, "CROWD", crowd)
     size = substrings.LENGTH
-    rows = [(doc_id, (text or "").encode()) for doc_id, text, *_ in texts if len(text or "") < 9999]
-    uses = Counter(raw[i:i + size] for _, raw in rows for i in range(len(raw) - size + 1))
+    # Made-up log files: one line over and over, with a few changes.
+    line = "2024-05-01 12:00:00 INFO request served in 12 ms\n"
+    logs = [line * 4000 + "a changed line\n" + line * 9, line * 300 + "x" + line * 300 + "y"]
+    rows = texts + [(5000 + i, log, "clashing", 1) for i, log in enumerate(logs)]
+    raws = [(doc_id, (text or "").encode()) for doc_id, text, *_ in rows]
+    uses = Counter(hash(raw[i:i + size]) for _, raw in raws for i in range(len(raw) - size + 1))
     want = []
-    for doc_id, raw in rows:
+    for doc_id, raw in raws:
         gone = bytearray(len(raw))
         for i in range(len(raw) - size + 1):
-            if uses[raw[i:i + size]] > 1:
+            if uses[hash(raw[i:i + size])] > 1:
                 gone[i:i + size] = b"\1" * size
         kept = bytes(b for b, g in zip(raw, gone) if not g)
         want.append((doc_id, len(raw), sum(gone), len([s for s in bytes(gone).split(b"\0") if s]),
                      hashlib.sha256(kept).hexdigest()))
-    docs = spark.createDataFrame(texts, SCHEMA).where("text is null or length(text) < 9999")
+    docs = spark.createDataFrame(rows, SCHEMA)
     assert sorted(map(tuple, substrings.remove_repeats(docs).collect())) == sorted(want)
 
 
