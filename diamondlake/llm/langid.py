@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from diamondlake.llm.pieces import Memo
+from diamondlake.llm.pieces import Memo, worker_memo
 from diamondlake.llm.staging import staged
 from diamondlake.llm.text import mix, text_slices
 
@@ -232,15 +232,10 @@ class _Scores(Memo):
         return found
 
 
-_last_scores: list[tuple[bytes, _Scores]] = []
-
-
 def _scores(model: Model) -> _Scores:
     """The worker's scores of this model, kept from task to task."""
     name = hashlib.sha256(model.probability.tobytes()).digest()
-    if not _last_scores or _last_scores[0][0] != name:
-        _last_scores[:] = [(name, _Scores(model))]
-    return _last_scores[0][1]
+    return worker_memo(("scores", name), lambda: _Scores(model))
 
 
 def _middle_fit(logs: np.ndarray, words: np.ndarray, ends: np.ndarray,

@@ -2,23 +2,23 @@
 
 Text repeats its words far more often than it brings new ones. So a task looks up each piece in a
 dictionary and asks the tokenizers library only about the new ones. The memo lives in the Python
-worker and serves all its tasks; it starts afresh once it holds ``MEMO_PIECES`` pieces or
-``MEMO_CHARS`` characters, which bounds memory and changes no result.
+worker and serves all its tasks, until another kind of memo is asked for. It starts afresh once it
+holds ``MEMO_PIECES`` pieces or ``MEMO_CHARS`` characters. Both bound memory and change no result.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Hashable, Sequence
 from functools import lru_cache
 from itertools import repeat
 
 import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
 
-MEMO_PIECES = 1_000_000
-MEMO_CHARS = 50_000_000
+MEMO_PIECES = 500_000
+MEMO_CHARS = 20_000_000
 
 
 class Memo:
@@ -55,6 +55,17 @@ class Memo:
         self.counts[base:base + len(new)] = self.compute(new)
 
 
+_kept: list[tuple[Hashable, Memo]] = []
+
+
+def worker_memo(name: Hashable, build: Callable[[], Memo]) -> Memo:
+    """The memo that this Python worker keeps under ``name``; it drops the one kept before."""
+    if not _kept or _kept[0][0] != name:
+        _kept.clear()
+        _kept.append((name, build()))
+    return _kept[0][1]
+
+
 class IdMemo(Memo):
     """Keeps the token ids of each piece, one after the other in one array."""
 
@@ -86,6 +97,33 @@ class IdMemo(Memo):
         return self.ids[at]
 
 
+class HashedIds(IdMemo):
+    """An ``IdMemo`` that knows pieces by 64-bit hashes, so that most never become strings."""
+
+    def clear(self) -> None:
+        super().clear()
+        self.known = np.zeros(0, dtype=np.uint64)
+        self.row = np.zeros(0, dtype=np.int64)
+
+    def find(self, hashes: np.ndarray, read: Callable[[np.ndarray], list[str]]) -> np.ndarray:
+        """The row of each hash; ``read`` gives the pieces at some indices. Rows hold until the next call."""
+        if len(self.known) > MEMO_PIECES or self.chars > MEMO_CHARS:
+            self.clear()
+        unique, first, which = np.unique(hashes, return_index=True, return_inverse=True)
+        at = np.searchsorted(self.known, unique)
+        new = np.ones(len(unique), dtype=bool)
+        inside = at < len(self.known)
+        new[inside] = self.known[at[inside]] != unique[inside]
+        if new.any():
+            pieces, base = read(first[new]), len(self.known)
+            self.add(base, pieces)
+            self.chars += sum(map(len, pieces))
+            self.known = np.insert(self.known, at[new], unique[new])
+            self.row = np.insert(self.row, at[new], np.arange(base, base + len(pieces)))
+            at = np.searchsorted(self.known, unique)
+        return self.row[at][which]
+
+
 def _room(values: np.ndarray, size: int) -> np.ndarray:
     if size <= len(values):
         return values
@@ -154,3 +192,21 @@ class PieceEncoder:
         for i, encoding in zip(rest, whole):
             ids[i] = encoding.ids
         return ids
+
+    def encode_words(self, pieces: list[str]) -> list[Sequence[int]]:
+        """``encode`` for pieces that are mostly single words, each asked for once; keeps nothing."""
+        ids: list[Sequence[int]] = []
+        rest = []
+        merge, space = self.tokenizer.model.tokenize, self.letters[0x20]
+        for i, piece in enumerate(pieces):
+            if piece.isascii() and piece.removeprefix(" ").isalpha():
+                # Other ASCII letters stand for themselves in the byte-level alphabet.
+                ids.append([token.id for token in merge(piece.replace(" ", space))])
+            else:
+                ids.append(())
+                rest.append(i)
+        whole = self.tokenizer.encode_batch_fast([pieces[i] for i in rest],
+                                                 add_special_tokens=False)
+        for i, encoding in zip(rest, whole):
+            ids[i] = encoding.ids
+        return ids

@@ -36,19 +36,6 @@ _GRAMS = LENGTH - GRAM + 1
 _SHIFT = bytes((b + 1) % 256 for b in range(256))
 
 
-def smallest_places(grams: np.ndarray, n: int) -> np.ndarray:
-    """Where the smallest gram of each of the first ``n`` strings stands, the first one if repeated."""
-    best, width = np.arange(len(grams)), 1
-
-    def first_of(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        return np.where(grams[b] < grams[a], b, a)
-
-    while 2 * width <= _GRAMS:
-        best = first_of(best[:-width], best[width:])
-        width *= 2
-    return first_of(best[:n], best[_GRAMS - width:_GRAMS - width + n])
-
-
 def cut_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     """(row, start in row, number of strings, gram, content hash) of all runs.
 
@@ -60,15 +47,20 @@ def cut_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
         return (np.zeros(0, dtype=np.int64),) * 3 + (np.zeros(0, dtype=np.uint64),) * 2
     hashes = prefix_hashes(data)
     grams = hashes(np.arange(len(data) - GRAM + 1), GRAM)
-    low = smallest_places(grams, n)
+    low, width = grams, 1
+    while 2 * width <= _GRAMS:
+        low = np.minimum(low[:-width], low[width:])
+        width *= 2
+    low = np.minimum(low[:n], low[_GRAMS - width:_GRAMS - width + n])
     row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
     inside = row[:n] == row[LENGTH - 1:]
     new = np.ones(n, dtype=bool)
-    new[1:] = (low[1:] != low[:-1]) | (row[1:n] != row[:n - 1])
+    # The place also changes where a string began with its smallest gram, which may come again.
+    new[1:] = (low[1:] != low[:-1]) | (grams[:n - 1] == low[:-1]) | (row[1:n] != row[:n - 1])
     starts = np.flatnonzero(new & inside)
     runs = np.cumsum(new & inside) - 1
     counts = np.bincount(runs[inside], minlength=len(starts))
-    return (row[starts], starts - offsets[row[starts]], counts, grams[low[starts]],
+    return (row[starts], starts - offsets[row[starts]], counts, low[starts],
             hashes(starts, counts + LENGTH - 1))
 
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from diamondlake.llm.pieces import Memo, PieceEncoder, load_tokenizer, read_definition
+from diamondlake.llm.pieces import Memo, PieceEncoder, load_tokenizer, read_definition, worker_memo
 from diamondlake.llm.text import text_slices
 
 # str.split() also cuts at these separators, which the tokenizer counts as symbols.
@@ -40,11 +40,8 @@ def cut_at_space(text: str) -> list[str]:
     return text.split()
 
 
-_memos: dict[str, Memo] = {}
-
-
 def _memo(definition: str, singles: frozenset[str]) -> Memo:
-    if definition not in _memos:
+    def build() -> Memo:
         encoder = PieceEncoder(load_tokenizer(definition), lower_case=True)
 
         def compute(words: list[str]) -> np.ndarray:
@@ -53,8 +50,9 @@ def _memo(definition: str, singles: frozenset[str]) -> Memo:
             counts[rest] = list(map(len, encoder.encode([words[i] for i in rest])))
             return counts
 
-        _memos[definition] = Memo(compute)
-    return _memos[definition]
+        return Memo(compute)
+
+    return worker_memo(("counts", definition), build)
 
 
 def _count(batches: Iterator[pa.RecordBatch], definition: str,

@@ -16,7 +16,6 @@ Columns of a block:
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Iterator
 from functools import partial
@@ -27,9 +26,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from diamondlake.llm.pieces import (IdMemo, PieceEncoder, load_tokenizer, read_definition,
-                                    special_strings)
-from diamondlake.llm.text import text_slices
+from diamondlake.llm.joined import byte_table
+from diamondlake.llm.pieces import (HashedIds, PieceEncoder, load_tokenizer, read_definition,
+                                    special_strings, worker_memo)
+from diamondlake.llm.text import prefix_hashes, text_slices
 
 BLOCK_TOKENS = 1 << 20
 BLOCK_SCHEMA = ("part int, block int, total long, doc_ids array<long>, lengths array<int>, "
@@ -42,47 +42,60 @@ _BLOCK_ARROW = pa.schema([
 # Widths of the four ranks that a control byte describes.
 WIDTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3).astype(np.uint8) + 1
 
-# A space between two whitespace characters may belong to a longer whitespace token.
-_SPACE_RUN = re.compile(r" (?<=\s )(?=\s|\Z)")
-_WORD_AHEAD = re.compile(r"(?= \S)")
+_SPACE = byte_table(0x20, range(0x09, 0x0E), range(0x1C, 0x20))
+# Characters that begin with these bytes may be white space.
+_MAYBE_SPACE = _SPACE | byte_table(0xC2, 0xE1, 0xE2, 0xE3)
+_LETTER = byte_table(range(0x41, 0x5B), range(0x61, 0x7B))
+_SYMBOL = byte_table(range(0x21, 0x30), range(0x3A, 0x41), range(0x5B, 0x61), range(0x7B, 0x7F))
 
 
-def cut_pieces(text: str, specials: list[str]) -> list[str]:
-    """Cut a text where a byte-level pre-tokenizer always cuts: before a space and a word.
+def piece_starts(data: np.ndarray, offsets: np.ndarray, specials: list[str]) -> np.ndarray:
+    """Where pieces begin that encode alone as they do inside their text.
 
-    Encoding the pieces one by one gives the ids of the whole text. A text that holds a special
-    string stays whole, as the library treats what surrounds it differently.
+    A byte-level pre-tokenizer always cuts before a space and a word, and between a letter and a
+    symbol. Texts that hold a special string stay whole, as the library treats what surrounds it
+    differently.
     """
-    if not text:
-        return []
-    if any(s in text for s in specials):
-        return [text]
-    if "\0" in text or _SPACE_RUN.search(text):
-        return [p for p in _WORD_AHEAD.split(text) if p]
-    return [p for p in text.replace(" ", "\0 ").split("\0") if p]
-
-
-_memos: dict[str, IdMemo] = {}
-
-
-def _memo(definition: str) -> IdMemo:
-    if definition not in _memos:
-        _memos[definition] = IdMemo(PieceEncoder(load_tokenizer(definition)).encode)
-    return _memos[definition]
-
-
-def encode_texts(texts: list[str], definition: str, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-    """All ids of the texts, each text closed by ``end_id``, and the number of ids per text."""
+    starts = np.zeros(len(data) + 1, dtype=bool)
+    starts[:-2] = (data[:-1] == 0x20) & ~_MAYBE_SPACE[data[1:]]
+    starts[1:-1] |= _LETTER[data[:-1]] & _SYMBOL[data[1:]]
+    raw = data.tobytes()
+    for special in specials:
+        at = raw.find(special.encode())
+        while at >= 0:
+            row = int(np.searchsorted(offsets, at, side="right")) - 1
+            starts[offsets[row]:offsets[row + 1]] = False
+            at = raw.find(special.encode(), int(offsets[row + 1]))
+    starts[offsets] = True
+    starts[-1] = False
+    return np.flatnonzero(starts)
+
+
+def _memo(definition: str) -> HashedIds:
+    return worker_memo(("ids", definition),
+                       lambda: HashedIds(PieceEncoder(load_tokenizer(definition)).encode_words))
+
+
+def encode_texts(data: np.ndarray, offsets: np.ndarray, definition: str,
+                 end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of the texts cut out of ``data``, each closed by ``end_id``, and their numbers."""
     memo, specials = _memo(definition), special_strings(load_tokenizer(definition))
-    cut = [cut_pieces(text, specials) for text in texts]
-    rows = memo.rows([piece for pieces in cut for piece in pieces])
-    ends = np.cumsum(np.fromiter(map(len, cut), dtype=np.int64, count=len(cut)))
-    tokens = np.concatenate(([0], np.cumsum(memo.counts[rows])))[ends]
-    stops = tokens + np.arange(len(texts))
-    ids = np.full(int(stops[-1]) + 1 if len(texts) else 0, end_id, dtype=np.int32)
+    n_texts = len(offsets) - 1
+    if len(data):
+        starts = piece_starts(data, offsets, specials)
+        ends = np.append(starts[1:], len(data))
+        rows = memo.find(prefix_hashes(data)(starts, ends - starts), lambda some: [
+            data[a:b].tobytes().decode() for a, b in zip(starts[some].tolist(), ends[some].tolist())])
+        before = np.concatenate(([0], np.cumsum(memo.counts[rows])))
+        tokens = before[np.searchsorted(starts, offsets[1:])]
+        inner_ids = memo.spell(rows)
+    else:
+        tokens, inner_ids = np.zeros(n_texts, dtype=np.int64), np.zeros(0, dtype=np.int32)
+    stops = tokens + np.arange(n_texts)
+    ids = np.full(len(inner_ids) + n_texts, end_id, dtype=np.int32)
     inner = np.ones(len(ids), dtype=bool)
     inner[stops] = False
-    ids[inner] = memo.spell(rows)
+    ids[inner] = inner_ids
     return ids, np.diff(stops, prepend=-1)
 
 
@@ -133,9 +146,9 @@ def _encode_blocks(batches: Iterator[pa.RecordBatch], definition: str,
 
     for batch in batches:
         ids_column, texts = batch.column(0), batch.column(1).fill_null("")
-        for row, _, offsets in text_slices(texts):
+        for row, data, offsets in text_slices(texts):
             n = len(offsets) - 1
-            ids, counts = encode_texts(texts.slice(row, n).to_pylist(), definition, end_id)
+            ids, counts = encode_texts(data, offsets, definition, end_id)
             docs += ids_column.slice(row, n).to_pylist()
             lengths.append(counts)
             held.append(ids)
