@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from diamondlake.llm.staging import free_name
 from diamondlake.llm.text import SHINGLE_WORDS, minima, scan_words, shingles, text_slices
 
 HASHES = 48
@@ -166,5 +167,6 @@ def find_items(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8) ->
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item. Rows with a null id stay."""
-    found = find_items(docs, benchmark, threshold).select(F.col("doc_id").alias("found_id"))
-    return docs.join(found, F.col("doc_id") == F.col("found_id"), "left_anti")
+    its_id = free_name(docs, "found_id")
+    found = find_items(docs, benchmark, threshold).select(F.col("doc_id").alias(its_id))
+    return docs.join(found, F.col("doc_id") == F.col(its_id), "left_anti")

@@ -16,7 +16,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from diamondlake.llm.staging import staged
+from diamondlake.llm.staging import free_name, staged
 
 BLOCKS_PER_SOURCE = 1024
 _STEPS = 16
@@ -113,9 +113,12 @@ def mix_sources(docs: DataFrame, entropy_share: float = 0.98, max_repeats: float
 def apply_mix(docs: DataFrame, entropy_share: float = 0.98, max_repeats: float = 1.5,
               seed: int = 17) -> DataFrame:
     """``docs``, all columns, with each row repeated as often as the mix passes over it."""
+    mixed_id, n_times, mixed_pass = (free_name(docs, name) for name in
+                                     ("mixed_id", "times", "mixed_pass"))
     times = mix_sources(docs, entropy_share, max_repeats, seed).groupBy("doc_id") \
-        .agg((F.max("copy") + 1).alias("times")).select(F.col("doc_id").alias("mixed_id"), "times")
+        .agg((F.max("copy") + 1).alias(n_times)) \
+        .select(F.col("doc_id").alias(mixed_id), n_times)
     columns = [docs[c] for c in docs.columns]
-    return docs.join(times, F.col("doc_id").eqNullSafe(F.col("mixed_id"))) \
-        .select(*columns, F.explode(F.sequence(F.lit(1), F.col("times"))).alias("mixed_pass")) \
+    return docs.join(times, F.col("doc_id").eqNullSafe(F.col(mixed_id))) \
+        .select(*columns, F.explode(F.sequence(F.lit(1), F.col(n_times))).alias(mixed_pass)) \
         .select(*columns)

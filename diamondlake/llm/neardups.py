@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from diamondlake.llm.components import connected_components
-from diamondlake.llm.staging import staged
+from diamondlake.llm.staging import free_name, staged
 from diamondlake.llm.text import minima, mix, scan_words, shingles, text_slices
 
 TREES = 16
@@ -165,14 +165,12 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, recall: float = 0.9
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8,
                          recall: float = 0.999) -> DataFrame:
     """``docs``, all columns, with one row left of each class of near duplicates."""
-    row = "row"
-    while row in docs.columns:
-        row += "_"
+    row, kept_row = free_name(docs, "row"), free_name(docs, "kept_row")
     numbered = staged(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
     rows = numbered.select(F.col(row).alias("row"), F.col("doc_id").cast("long"), "text")
     kept = classify_rows(rows, threshold, recall).where("kept") \
-        .select(F.col("row").alias("kept_row"))
-    return numbered.join(kept, F.col(row) == F.col("kept_row"), "left_semi").drop(row)
+        .select(F.col("row").alias(kept_row))
+    return numbered.join(kept, F.col(row) == F.col(kept_row), "left_semi").drop(row)
 
 
 def classify_rows(rows: DataFrame, threshold: float, recall: float) -> DataFrame:

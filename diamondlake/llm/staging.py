@@ -17,6 +17,14 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``df`` has it."""
+    taken = {column.lower() for column in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 @contextmanager
 def staged_meanwhile(df: DataFrame, name: str) -> Iterator[DataFrame]:
     """``staged`` for the length of a ``with`` block, which removes the table that it wrote.

@@ -10,7 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from diamondlake.llm import blocknames, decontaminate, neardups, substrings
+from diamondlake.llm import blocknames, decontaminate, mixing, neardups, substrings
 from diamondlake.llm.suffixes import suffix_array
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -145,3 +145,15 @@ def test_empty_tables_give_empty_results(spark):
     for result in (blocknames.exact_duplicates(docs), neardups.near_duplicates(docs),
                    substrings.remove_repeats(docs), decontaminate.find_items(docs, bench)):
         assert result.count() == 0
+
+
+def test_stages_keep_columns_with_the_names_they_use_themselves(spark):
+    names = ("found_id", "mixed_id", "times", "mixed_pass", "row", "kept_row")
+    docs = spark.range(6).select(F.col("id").alias("doc_id"), F.lit("one two three four five six")
+                                 .alias("text"), F.lit("a").alias("source"),
+                                 *(F.lit("own").alias(name) for name in names))
+    bench = spark.createDataFrame([(1, "not in any of these texts")], "item_id long, text string")
+    for left, n in ((decontaminate.remove_contaminated(docs, bench), 6),
+                    (neardups.drop_near_duplicates(docs), 1), (mixing.apply_mix(docs), 6)):
+        assert left.columns == docs.columns
+        assert left.count() == left.where(" and ".join(f"{name} = 'own'" for name in names)).count() >= n
