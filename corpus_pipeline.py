@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from diamondlake.llm import decontaminate, langid, mixing, neardups, tokenfile
 from diamondlake.llm.queries import tokenizer_file
-from diamondlake.llm.staging import staged
+from diamondlake.llm.staging import free_name, staged
 from diamondlake.session import scratch_path
 
 # Labelled texts reach 1.2 times the usual log probability per letter; 99 in 100 texts of a language
@@ -34,10 +34,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
                    .select("row.*", "lang_pred", "fit"), "language-fits")
     usual = found.where("lang = lang_pred").groupBy("lang_pred") \
         .agg(F.percentile_approx("fit", 0.5).alias("usual_fit"))
+    rejected_id = free_name(docs, "rejected_id")
     rejected = found.join(F.broadcast(usual), "lang_pred", "left") \
         .where((F.col("lang_pred") == "und") | (F.col("fit") < WORST_FIT * F.col("usual_fit"))) \
-        .select(F.col("doc_id").alias("rejected_id"))
-    return docs.join(rejected, F.col("doc_id").eqNullSafe(F.col("rejected_id")), "left_anti")
+        .select(F.col("doc_id").alias(rejected_id))
+    return docs.join(rejected, F.col("doc_id").eqNullSafe(F.col(rejected_id)), "left_anti")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
