@@ -9,6 +9,7 @@ from diamondlake.operators import markets as mk
 from diamondlake.operators import ratings as rt
 from diamondlake.plans.common import GAMES_SQL, feed, games, with_views
 from diamondlake.plans.warehouse import Warehouse
+from diamondlake.sources.archive import compact_archive
 from diamondlake.sources.tables import append_rows as _append, replace_partition, snapshot_pulls
 
 
@@ -88,6 +89,13 @@ def snapshot_parquet(spark: SparkSession, root: str) -> DataFrame:
         F.col("pull_id").cast("string"), "ticker", "pulled_at")
 
 
+def compact_pull_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Archive every pull, then merge the archive's many small files into large ones for each day."""
+    wh, pulls = Warehouse.fresh(spark), feed(spark, root, "market_pulls")
+    snapshot_pulls(pulls, wh.quote_snapshots)
+    return compact_archive(spark, wh.quote_snapshots, pulls.schema)
+
+
 def rematch_job(spark: SparkSession, wh: Warehouse, games_df: DataFrame,
                 distance: str = "hhmm") -> int:
     """Retry the game match for stored quotes without a game against the current games table.
@@ -278,6 +286,12 @@ FROM market_pulls, range(2)"""
 SNAPSHOT_PARQUET_SQL = """
 SELECT strftime(pulled_at, '%Y%m%dT%H%M%SZ') AS pull_id, ticker, pulled_at FROM market_pulls"""
 
+# For days that fit into one large file.
+COMPACT_PULL_ARCHIVE_SQL = """
+SELECT CAST(pulled_at AS DATE) AS day, count(DISTINCT date_trunc('second', pulled_at)) AS n_pulls,
+       count(*) AS n_rows, n_pulls AS files_before, CAST(1 AS BIGINT) AS files_after
+FROM market_pulls GROUP BY 1"""
+
 LATEST_QUOTE_PER_MARKET_SQL = with_views(PRICES_VIEW.format(src="market_pulls"), body="""
 SELECT ticker, pulled_at, yes_bid, yes_ask, spread FROM (
   SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY pulled_at DESC, landed_at DESC,
