@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from diamondlake.operators.features import attach_game_order
+from diamondlake.operators.pregame import totals_before
 from diamondlake.operators.trailing import frame_count, frame_ratio, trailing
 
 BATTER_WINDOWS = (30, 50, 100)
@@ -48,3 +49,35 @@ def batter_form(lines: DataFrame, games: DataFrame, windows=BATTER_WINDOWS) -> D
     out = trailing(attach_game_order(lines, games), ["batter"], windows, _batting_measures,
                    strategy="blocked")
     return out.select("game_pk", "batter", *[f"{m}_{w}" for w in windows for m in BATTER_MEASURES])
+
+
+def lineup_player_form(lineups: DataFrame, lines: DataFrame, games: DataFrame,
+                       windows=BATTER_WINDOWS) -> DataFrame:
+    """Form of each named batter of a known game over the batter's games before it.
+
+    Lineup rows ask for it without entering the history, so players of upcoming games have it too.
+    ``n_games`` is 0 for a batter without an earlier game.
+    """
+    slot = ["game_pk", "side", "batting_order"]
+    asked = attach_game_order(
+        lineups.where(~F.col("is_probable_pitcher") & F.col("player_id").isNotNull())
+        .select(*slot, "team_id", F.col("player_id").alias("batter")), games)
+    history = attach_game_order(lines, games)
+    out = asked.select(*slot, "team_id", "batter")
+    for w in windows:
+        totals = totals_before(asked, history, "batter",
+                               {c: c for c in ("pa", "ab", "on_base", "bases", "k")}, w, ids=slot)
+        out = out.join(totals.select(
+            *slot, *([F.col("n_games")] if w == max(windows) else []),
+            F.try_divide("on_base", "pa").alias(f"obp_{w}"),
+            F.try_divide("bases", "ab").alias(f"slg_{w}"),
+            F.try_divide("k", "pa").alias(f"k_pct_{w}")), slot, "left")
+    return out
+
+
+def lineup_form(players: DataFrame, windows=BATTER_WINDOWS) -> DataFrame:
+    """Plain means over the players of each side's lineup, leaving out those without a value."""
+    return players.groupBy("game_pk", "side").agg(
+        F.first("team_id").alias("team_id"), F.count("*").cast("int").alias("n_players"),
+        F.count_if(F.col("n_games") == 0).cast("int").alias("n_new"),
+        *[F.avg(f"{m}_{w}").alias(f"{m}_{w}") for w in windows for m in BATTER_MEASURES[1:]])

@@ -36,23 +36,49 @@ def settle(fills: DataFrame, settlements: DataFrame) -> DataFrame:
     return bets.withColumn("profit", profit)
 
 
-def closing_mids(tickers: DataFrame, pulls: DataFrame, team_codes: DataFrame,
-                 games: DataFrame) -> DataFrame:
-    """The mid price of each ticker's last two-sided quote before its game starts.
+def quotes_before_start(tickers: DataFrame, pulls: DataFrame, team_codes: DataFrame,
+                        games: DataFrame) -> DataFrame:
+    """Two-sided quotes of some tickers from before their game starts, with ``mid`` and the game.
 
     A ticker decides its game, so only distinct tickers are matched, not every quote.
     """
     mapped = mk.map_market_teams(mk.decode_tickers(tickers.select("ticker").distinct()), team_codes)
-    starts = mk.match_games(mapped, games).select("ticker", "game_pk") \
-        .join(games.select("game_pk", "game_datetime"), "game_pk").select("ticker", "game_datetime")
+    starts = mk.match_games(mapped, games).select("ticker", "game_pk", "is_home") \
+        .join(games.select("game_pk", "game_datetime"), "game_pk")
     quotes = pulls.select("ticker", "pulled_at", "landed_at", (
         (text_to_double("yes_bid_dollars") + text_to_double("yes_ask_dollars")) / 2).alias("mid"))
-    last = quotes.where(F.col("mid").isNotNull()).join(starts, "ticker") \
-        .where(F.col("pulled_at") < F.col("game_datetime")).groupBy("ticker") \
+    return quotes.where(F.col("mid").isNotNull()).join(starts, "ticker") \
+        .where(F.col("pulled_at") < F.col("game_datetime"))
+
+
+def closing_mids(tickers: DataFrame, pulls: DataFrame, team_codes: DataFrame,
+                 games: DataFrame) -> DataFrame:
+    """The mid price of each ticker's last two-sided quote before its game starts."""
+    last = quotes_before_start(tickers, pulls, team_codes, games).groupBy("ticker") \
         .agg(F.max(F.struct("pulled_at", "landed_at", (-F.col("mid")).alias("low"))).alias("last"))
     return last.select("ticker", (-F.col("last.low")).alias("closing_mid"))
 
 
+def closing_probabilities(pulls: DataFrame, team_codes: DataFrame, games: DataFrame) -> DataFrame:
+    """The market's home-win probability of each game from its last quote before the start.
+
+    Of quotes pulled at once, the home team's market goes first, then the one that landed last.
+    """
+    p_home = F.when(F.col("is_home"), F.col("mid")).otherwise(1 - F.col("mid"))
+    last = quotes_before_start(pulls, pulls, team_codes, games).groupBy("game_pk").agg(
+        F.max(F.struct("pulled_at", "is_home", "landed_at", (-p_home).alias("low"))).alias("last"))
+    return last.select("game_pk", F.col("last.pulled_at").alias("quoted_at"),
+                       (-F.col("last.low")).alias("p_market"))
+
+
+def scores_by_gap(divergence: DataFrame, step: float = 0.05) -> DataFrame:
+    """Games and both mean scores by size of the gap between model and market, in steps."""
+    size = F.floor(F.abs("gap") / step) * step
+    return divergence.groupBy(size.alias("gap_from")).agg(
+        F.count("*").alias("games"), F.avg("model_score").alias("model_score"),
+        F.avg("market_score").alias("market_score"))
+
+
 def bankroll_ledger(settled: DataFrame, start: str = "1000", max_drawdown: str = "0.20",
                     daily_loss_limit: str = "50") -> DataFrame:
     """One row per day with settled bets: profit, bankroll, drawdown and the two risk gates.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from diamondlake.operators import betting
+from diamondlake.operators.ratings import elo_probabilities
 from diamondlake.plans.common import GAMES_SQL, feed, games, with_views
 from diamondlake.plans.markets import DECODE_VIEW, MAPPED_VIEW, MATCHED_VIEW
 from diamondlake.plans.warehouse import Warehouse
@@ -33,8 +34,47 @@ def bankroll_ledger(spark: SparkSession, root: str) -> DataFrame:
                                                   feed(spark, root, "market_settlements")))
 
 
+def closing_quotes(spark: SparkSession, root: str) -> DataFrame:
+    """The market's last word before each decided game, and the outcome."""
+    all_games = games(spark, root)
+    return betting.closing_probabilities(
+        feed(spark, root, "market_pulls"), feed(spark, root, "team_codes"), all_games) \
+        .join(all_games.where("home_win is not null").select("game_pk", "home_win"), "game_pk") \
+        .select("game_pk", "quoted_at", "home_win", "p_market")
+
+
+def closing_line_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How far the Elo forecast was from the closing quote of each game, and which was nearer.
+
+    Also stores both mean scores by size of the gap.
+    """
+    def score(p: str) -> F.Column:
+        return (F.col(p) - F.col("home_win")) ** 2
+
+    wh = Warehouse.fresh(spark)
+    walked = elo_probabilities(games(spark, root)).select("game_pk", F.col("p_home").alias("p_model"))
+    out = closing_quotes(spark, root).join(walked, "game_pk").select(
+        "game_pk", "quoted_at", "home_win", "p_model", "p_market",
+        (F.col("p_model") - F.col("p_market")).alias("gap"), score("p_model").alias("model_score"),
+        score("p_market").alias("market_score")).checkpoint()
+    replace_all(betting.scores_by_gap(out), wh.gap_scores)
+    return out
+
+
 # ---------------------------------------------------------------- SQL restatements
 
+CLOSING_QUOTES_SQL = with_views(GAMES_SQL, DECODE_VIEW, MAPPED_VIEW, MATCHED_VIEW, """
+quotes AS (
+  SELECT *, CASE WHEN is_home THEN mid ELSE 1 - mid END AS p FROM (
+    SELECT *, (TRY_CAST(yes_bid_dollars AS DOUBLE) + TRY_CAST(yes_ask_dollars AS DOUBLE)) / 2 AS mid
+    FROM matched) m WHERE mid IS NOT NULL)
+""", body="""
+SELECT game_pk, quoted_at, home_win, p_market FROM (
+  SELECT g.game_pk, q.pulled_at AS quoted_at, g.home_win, q.p AS p_market, row_number() OVER (
+           PARTITION BY g.game_pk ORDER BY q.pulled_at DESC, q.is_home DESC, q.landed_at DESC, q.p) AS rn
+  FROM quotes q JOIN games g ON g.game_pk = q.game_pk
+  WHERE q.pulled_at < g.game_datetime AND g.home_win IS NOT NULL) r WHERE rn = 1""")
+
 BETS_VIEW = """
 bets AS (
   SELECT f.*, s.result, s.settled_at,

@@ -12,7 +12,7 @@ TABLES = (
     "team_features", "pitcher_features", "bullpen_features", "quotes", "quote_snapshots",
     "team_batting_season", "models", "rejected_fills", "player_batting_season",
     "player_pitching_season", "batter_game_stats", "batter_features", "pregame_features",
-    "abbr_votes", "pitch_fingerprints",
+    "abbr_votes", "pitch_fingerprints", "lineup_players", "gap_scores",
 )
 
 

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from landed import data_root
 from diamondlake.operators import markets as mk
 from diamondlake.operators import ratings as rt
+from diamondlake.operators.betting import scores_by_gap
+from diamondlake.plans import betting
 from diamondlake.plans import markets as jobs
 from diamondlake.plans.common import games
 
@@ -55,3 +57,15 @@ def test_quote_edge_matches_plain_python(spark, sf):
             for r in got.itertuples()]
     assert sorted(have) == sorted(want)
     assert not any(math.isnan(x[2]) for x in have)
+
+
+def test_gap_between_model_and_closing_quote(spark):
+    root = data_root("sf0.001")
+    found = betting.closing_line_divergence(spark, root).toPandas()
+    quoted = betting.closing_quotes(spark, root).toPandas()
+    assert sorted(found["game_pk"]) == sorted(quoted["game_pk"]) and len(found) > 0
+    assert ((found["p_model"] - found["p_market"] - found["gap"]).abs() < 1e-12).all()
+    assert ((found["model_score"] - (found["p_model"] - found["home_win"]) ** 2).abs() < 1e-12).all()
+    by_gap = scores_by_gap(spark.createDataFrame(found)).toPandas()
+    assert by_gap["games"].sum() == len(found)
+    assert abs((by_gap["games"] * by_gap["market_score"]).sum() - found["market_score"].sum()) < 1e-9
