@@ -8,7 +8,8 @@ in place, their similarity is still a quarter. Then one of ``HASHES`` minima agr
 it fails for about one such changed item in a million, and for far fewer unchanged ones.
 
 Items of up to ``SHORT_ITEM`` shingles are looked up by each of their shingles, at every place of
-the documents, so none is missed. All pairs found are verified by exact shingle containment.
+the documents, so none is missed. Items of fewer than five words are one shingle of that many words,
+and are looked for among the documents' shingles of that size. All pairs found are verified by exact shingle containment.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from diamondlake.llm.text import SHINGLE_WORDS, minima, scan_words, shingles, te
 
 HASHES = 48
 SHORT_ITEM = 4
+LEAST_WORDS = 3
 ITEMS_PER_BLOCK = 20_000
 _FACTORS = np.random.default_rng(7).integers(1, 1 << 63, HASHES, dtype=np.uint64) * np.uint64(2) \
     + np.uint64(1)
@@ -41,12 +43,16 @@ class Lookup(NamedTuple):
 
 
 class Items(NamedTuple):
-    """A block of items: ids, distinct shingles, all those of short items, and minima by class."""
+    """A block of items: ids, distinct shingles, all those of short items, and minima by class.
+
+    ``tiny`` has the items of fewer than five words by their number of words.
+    """
 
     ids: list[int]
     shingles: list[np.ndarray]
     short: Lookup
     classes: dict[int, list[Lookup]]
+    tiny: dict[int, Lookup]
 
 
 def _lookup(values: np.ndarray, members: np.ndarray) -> Lookup:
@@ -54,16 +60,18 @@ def _lookup(values: np.ndarray, members: np.ndarray) -> Lookup:
     return Lookup(values[order], members[order])
 
 
-def index_items(rows: list[tuple[int, str | None]]) -> Items:
-    """Index items by size class. Items of fewer than five words have no shingle and are left out."""
-    ids, sets, short, by_class = [], [], [], {}
+def index_items(rows: list[tuple[int, str | None]], least_words: int = 1) -> Items:
+    """Index items of at least ``least_words`` words by size class."""
+    ids, sets, short, by_class, by_words = [], [], [], {}, {}
     for item_id, text in rows:
         data = np.frombuffer((text or "").encode(), dtype=np.uint8)
         words = scan_words(data, np.array([0, len(data)]))
-        if len(words.hash) < SHINGLE_WORDS:
+        if len(words.hash) < max(1, least_words):
             continue
         own = np.unique(shingles(words)[0])
-        if len(own) <= SHORT_ITEM:
+        if len(words.hash) < SHINGLE_WORDS:
+            by_words.setdefault(len(words.hash), []).append(len(ids))
+        elif len(own) <= SHORT_ITEM:
             short.append(len(ids))
         else:
             size = 2 * SHORT_ITEM
@@ -79,7 +87,9 @@ def index_items(rows: list[tuple[int, str | None]]) -> Items:
     whole = _lookup(np.concatenate([np.zeros(0, dtype=np.uint64), *[sets[i] for i in short]]),
                     np.repeat(np.array(short, dtype=int),
                               np.array([len(sets[i]) for i in short], dtype=int)))
-    return Items(ids, sets, whole, classes)
+    tiny = {size: _lookup(np.concatenate([sets[i] for i in members]), np.array(members))
+            for size, members in by_words.items()}
+    return Items(ids, sets, whole, classes, tiny)
 
 
 def _matches(lookup: Lookup, sought: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -125,7 +135,8 @@ def _search(batches: Iterator[pa.RecordBatch], items: Items,
             threshold: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row0, data, offsets in text_slices(batch.column(1)):
-            hashes, first = shingles(scan_words(data, offsets))
+            words = scan_words(data, offsets)
+            hashes, first = shingles(words)
             pairs = sorted(_candidates(hashes, first, items)) if items.ids else []
             docs, hits, shares = [], [], []
             for row, group in groupby(pairs, key=lambda pair: pair[0]):
@@ -138,20 +149,31 @@ def _search(batches: Iterator[pa.RecordBatch], items: Items,
                         docs.append(row0 + row)
                         hits.append(items.ids[item])
                         shares.append(share)
+            for size, lookup in items.tiny.items():
+                parts, starts = shingles(words, size)
+                rows = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
+                held = np.isin(parts, lookup.values)
+                # Words may repeat many times in a text; each is looked up once.
+                rows, parts = np.unique(np.stack([rows[held].astype(np.uint64), parts[held]]), axis=1)
+                for row, item in _matches(lookup, parts, rows):
+                    docs.append(row0 + row)
+                    hits.append(items.ids[item])
+                    shares.append(1.0)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(docs, type=pa.int64())),
                  pa.array(hits, type=pa.int64()), pa.array(shares, type=pa.float64())],
                 ["doc_id", "item_id", "containment"])
 
 
-def find_items(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8) -> DataFrame:
+def find_items(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8,
+               least_words: int = 1) -> DataFrame:
     """Pairs (``doc_id``, ``item_id``) where the document holds the item, with ``containment``.
 
     Containment is the share of the item's distinct five-word shingles that the whole document
-    holds; pairs from ``threshold`` on are returned. Items with fewer than five words, null texts
-    and empty tables give no pairs. Repeated rows on either side are searched each. Other columns
-    are ignored. The benchmark may have any size: it is searched in blocks of about
-    ``ITEMS_PER_BLOCK`` items, each with one pass over the documents.
+    holds; pairs from ``threshold`` on are returned. A shorter item is one shingle. Items with fewer
+    than ``least_words`` words or none, null texts and empty tables give no pairs. Repeated rows on
+    either side are searched each. Other columns are ignored. The benchmark may have any size: it is
+    searched in blocks of about ``ITEMS_PER_BLOCK`` items, each with one pass over the documents.
     """
     items = benchmark.select(F.col("item_id").cast("long"), "text")
     blocks = -(-items.count() // ITEMS_PER_BLOCK)
@@ -160,13 +182,20 @@ def find_items(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8) ->
     found = docs.sparkSession.createDataFrame([], schema)
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        search = partial(_search, items=index_items([tuple(r) for r in rows]), threshold=threshold)
+        search = partial(_search, items=index_items([tuple(r) for r in rows], least_words),
+                         threshold=threshold)
         found = found.unionByName(texts.mapInArrow(search, schema))
     return found
 
 
-def remove_contaminated(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item. Rows with a null id stay."""
+def remove_contaminated(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8,
+                        least_words: int = LEAST_WORDS) -> DataFrame:
+    """``docs`` without the documents that hold a benchmark item. Rows with a null id stay.
+
+    Items under ``least_words`` words, such as a one-word answer, also stand in clean texts and don't
+    count.
+    """
     its_id = free_name(docs, "found_id")
-    found = find_items(docs, benchmark, threshold).select(F.col("doc_id").alias(its_id))
+    found = find_items(docs, benchmark, threshold, least_words) \
+        .select(F.col("doc_id").alias(its_id))
     return docs.join(found, F.col("doc_id") == F.col(its_id), "left_anti")

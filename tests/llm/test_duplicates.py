@@ -139,6 +139,27 @@ def test_short_benchmark_items_are_all_found(spark):
     assert sorted(map(tuple, found.collect())) == [(i, i, 1.0) for i, _ in items]
 
 
+def test_items_under_five_words_are_found_at_every_place(spark):
+    """Made-up items of one to four words against texts from the same few words."""
+    rng = random.Random(10)
+    words = ["".join(rng.choices("abcdefgh", k=3)) for _ in range(60)]
+    items = [(i, " ".join(rng.choices(words, k=1 + i % 4))) for i in range(200)]
+    docs = [(i, ", ".join(rng.choices(words, k=i % 90))) for i in range(400)] + [(-1, None)]
+
+    def padded(text):
+        return f" {' '.join(WORD.findall(lower(text)))} "
+
+    want = sorted((d, i) for d, text in docs for i, item in items if padded(item) in padded(text))
+    frame, bench = spark.createDataFrame(docs, "doc_id long, text string"), \
+        spark.createDataFrame(items, "item_id long, text string")
+    found = decontaminate.find_items(frame, bench).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == want
+    # One or two words also stand in clean texts.
+    long_enough = {i for i, item in items if len(item.split()) > 2}
+    kept = {r.doc_id for r in decontaminate.remove_contaminated(frame, bench).collect()}
+    assert kept == {d for d, _ in docs} - {d for d, i in want if i in long_enough}
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = spark.createDataFrame([], SCHEMA)
     bench = spark.createDataFrame([], "item_id long, text string")
