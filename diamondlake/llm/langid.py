@@ -26,7 +26,6 @@ from diamondlake.llm.staging import staged
 from diamondlake.llm.text import mix, text_slices
 
 WORD_CHARS = 32
-PIECE_CHARS = 8
 ROUNDS = 4
 SAMPLE_DOCS = 1500
 SCORED_BYTES = 4 << 20
@@ -35,10 +34,11 @@ _FILTER_BITS = 20
 
 
 class Vocabulary(NamedTuple):
-    """Sorted hashes of the pieces and a bit filter that rejects most other strings."""
+    """Sorted hashes of the pieces, a bit filter that rejects most other strings, the longest size."""
 
     hashes: np.ndarray
     filter: np.ndarray
+    longest: int
 
 
 class Model(NamedTuple):
@@ -58,9 +58,10 @@ def read_vocabulary(path: str) -> Vocabulary:
 
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     pieces = {model.id_to_piece(i) for i in range(model.get_piece_size())}
-    kept = sorted(p for p in pieces if 0 < len(p) <= PIECE_CHARS and p == p.lower()
+    kept = sorted(p for p in pieces if p == p.lower()
                   and (p.removeprefix("▁").isalpha() or p == "▁"))
-    codes = np.zeros((len(kept), PIECE_CHARS), dtype=np.uint64)
+    longest = max(map(len, kept))
+    codes = np.zeros((len(kept), longest), dtype=np.uint64)
     for i, piece in enumerate(kept):
         codes[i, :len(piece)] = [ord(c) for c in piece]
     lengths = np.array([len(p) for p in kept])
@@ -68,7 +69,7 @@ def read_vocabulary(path: str) -> Vocabulary:
                                        for n in np.unique(lengths)]))
     bits = np.zeros(1 << _FILTER_BITS, dtype=bool)
     bits[hashes >> np.uint64(64 - _FILTER_BITS)] = True
-    return Vocabulary(hashes, bits)
+    return Vocabulary(hashes, bits, longest)
 
 
 def _hash_steps(codes: np.ndarray, length: int) -> np.ndarray:
@@ -109,7 +110,7 @@ def lattices(words: list[str], vocabulary: Vocabulary) -> Iterator[tuple[np.ndar
         spans = {}
         for start in range(length):
             h = np.zeros(len(at), dtype=np.uint64)
-            for end in range(start + 1, min(length, start + PIECE_CHARS) + 1):
+            for end in range(start + 1, min(length, start + vocabulary.longest) + 1):
                 h = _step(h, codes[:, end - 1])
                 mixed = mix(h)
                 maybe = np.flatnonzero(vocabulary.filter[mixed >> np.uint64(64 - _FILTER_BITS)])
@@ -177,13 +178,13 @@ def train(labelled: DataFrame, vocabulary_path: str, sample_docs: int = SAMPLE_D
     """Learn piece probabilities from ``text`` and non-null ``lang``.
 
     Uses about ``sample_docs`` whole texts per language, drawn evenly by a hash of the text. The
-    driver holds one number per piece and language.
+    driver holds one number per piece and language. Without a labelled text no language is learned.
     """
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     sizes = dict(labelled.groupBy("lang").count().collect())
     vocabulary, languages = read_vocabulary(vocabulary_path), sorted(sizes)
     if not languages:
-        raise ValueError("no labelled text to learn a language from")
+        return Model([], vocabulary, np.zeros((len(vocabulary.hashes) + 1, 0)))
     rate = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, sample_docs / n)])
     drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < rate[F.col("lang")] * (1 << 30)
     words = staged(labelled.where(drawn).select("lang", F.explode(F.split("text", r"\s+"))
@@ -283,12 +284,16 @@ def identify(docs: DataFrame, model: Model, key: str = "doc_id",
     """Per row of ``docs``: ``key``, ``lang_pred`` and ``score``, from the whole ``text`` alone.
 
     ``score`` is the probability of the predicted language among the learned ones. Null texts and
-    texts without a letter give ``und`` and 0. Ties go to the first language by name.
+    texts without a letter give ``und`` and 0, as do all texts if no language was learned. Ties go to
+    the first language by name.
 
     ``with_fit`` adds ``fit``: how well that language explains the text, as the log probability per
     letter of its middle word. A few keys or addresses among the words don't change it much.
     """
     kind = dict(docs.dtypes)[key]
+    if not model.languages:
+        return docs.select(key, F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"),
+                           *[F.lit(0.0).alias("fit")] * with_fit)
     return docs.select(F.col(key).alias("row_key"), "text").mapInArrow(
         partial(_predict, model=model, with_fit=with_fit),
         f"row_key {kind}, lang_pred string, score double" + ", fit double" * with_fit) \
