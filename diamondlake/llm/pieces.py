@@ -149,7 +149,7 @@ def special_strings(tokenizer) -> list[str]:
 
 
 # A word of Latin letters and the ASCII symbols behind it: every pre-tokenizer here parts the two.
-_WORD = re.compile(r"( ?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-įı-ɏ]+)([!-/:-@\[-`{-~]*)\Z")
+WORD_AND_SYMBOLS = re.compile(r"( ?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-įı-ɏ]+)([!-/:-@\[-`{-~]*)\Z")
 
 
 class PieceEncoder:
@@ -181,7 +181,7 @@ class PieceEncoder:
         ids: list[Sequence[int]] = []
         rest = []
         for i, piece in enumerate(pieces):
-            match = _WORD.match(piece.lower() if self.lower_case else piece)
+            match = WORD_AND_SYMBOLS.match(piece.lower() if self.lower_case else piece)
             if match:
                 ids.append(self.part(match[1]) + self.part(match[2]))
             else:

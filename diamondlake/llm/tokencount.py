@@ -1,8 +1,8 @@
 """Token counts without tokenizing every word: most words are known to be one token.
 
 ``single_tokens`` proves once, with the tokenizer itself, which strings of its vocabulary encode
-alone as one token. A task then counts those words directly and merges only the others, each once
-per worker. Texts are cut at white space, which is exact for tokenizers that drop white space
+alone as one token. A task looks up each pre-token there, a word in lower case and the symbols
+behind it, and merges only words with another part, each once per worker. Texts are cut at white space, which is exact for tokenizers that drop white space
 before they merge; ``count_tokens`` refuses others.
 """
 
@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from diamondlake.llm.pieces import Memo, PieceEncoder, load_tokenizer, read_definition, worker_memo
+from diamondlake.llm.pieces import (WORD_AND_SYMBOLS, Memo, PieceEncoder, load_tokenizer,
+                                     read_definition, worker_memo)
 from diamondlake.llm.text import text_slices
 
 # str.split() also cuts at these separators, which the tokenizer counts as symbols.
@@ -40,13 +41,23 @@ def cut_at_space(text: str) -> list[str]:
     return text.split()
 
 
+def known_count(word: str, singles: frozenset[str]) -> int:
+    """Number of tokens of a word whose pre-tokens are all single tokens, else 0."""
+    if word in singles:
+        return 1
+    match = WORD_AND_SYMBOLS.match(word.lower())
+    if match is None or match[1] not in singles:
+        return 0
+    return 1 if not match[2] else 2 * (match[2] in singles)
+
+
 def _memo(definition: str, singles: frozenset[str]) -> Memo:
     def build() -> Memo:
         encoder = PieceEncoder(load_tokenizer(definition), lower_case=True)
 
         def compute(words: list[str]) -> np.ndarray:
-            counts = np.ones(len(words), dtype=np.int64)
-            rest = [i for i, w in enumerate(words) if w not in singles]
+            counts = np.array([known_count(word, singles) for word in words], dtype=np.int64)
+            rest = np.flatnonzero(counts == 0).tolist()
             counts[rest] = list(map(len, encoder.encode([words[i] for i in rest])))
             return counts
 

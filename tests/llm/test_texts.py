@@ -93,6 +93,36 @@ def test_languages_are_told_apart_on_held_out_text(spark):
     assert all(0 <= r.score <= 1 for r in found)
 
 
+def test_without_labels_no_language_is_known(spark):
+    docs = frame(spark, ["some words", None])
+    model = langid.train(docs.withColumn("lang", F.lit(None).cast("string")),
+                         os.path.join(FOLDER, "piece_bpe_32k.model"))
+    found = langid.identify(docs, model, with_fit=True).orderBy("doc_id").collect()
+    assert list(map(tuple, found)) == [(0, "und", 0.0, 0.0), (1, "und", 0.0, 0.0)]
+
+
+def test_empty_tables_give_no_rows(spark):
+    docs = frame(spark, []).withColumn("lang", F.lit("en"))
+    model = langid.train(docs, os.path.join(FOLDER, "piece_bpe_32k.model"))
+    out = scratch_path(spark, "no-tokens")
+    tokenfile.write_tokens(docs, out, os.path.join(FOLDER, "byte_bpe_50k.json"))
+    turns = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
+    for result in (langid.identify(docs, model), licenses.scan_licenses(docs),
+                   tokencount.count_tokens(docs, os.path.join(FOLDER, "word_bpe_49k.json")),
+                   tokenfile.read_tokens(spark, out), chat.digest_conversations(turns)):
+        assert result.count() == 0
+
+
+def test_words_of_known_tokens_are_counted_as_the_tokenizer_does():
+    tokenizer = load_tokenizer(read_definition(os.path.join(FOLDER, "word_bpe_49k.json")))
+    singles = tokencount.single_tokens(tokenizer)
+    words = ["The", "word,", "(a", "it's", "End.", "why?!", "x--", "ÉTÉ", "a...", "'s", "The'", "ok</w>"]
+    known = {w: tokencount.known_count(w, singles) for w in words}
+    assert known["The"] == 1 and known["word,"] == known["End."] == 2
+    assert all(n in (0, len(tokenizer.encode(w, add_special_tokens=False).ids))
+               for w, n in known.items())
+
+
 def test_all_cuts_of_a_word_are_summed():
     vocabulary = langid.read_vocabulary(os.path.join(FOLDER, "piece_bpe_32k.model"))
     p = np.random.default_rng(1).random((len(vocabulary.hashes) + 1, 2))
