@@ -9,7 +9,7 @@ from diamondlake.operators import markets as mk
 from diamondlake.operators import ratings as rt
 from diamondlake.plans.common import GAMES_SQL, feed, games, with_views
 from diamondlake.plans.warehouse import Warehouse
-from diamondlake.sources.archive import compact_archive
+from diamondlake.sources.archive import compact_archive, read_archive
 from diamondlake.sources.tables import append_rows as _append, replace_partition, snapshot_pulls
 
 
@@ -83,10 +83,10 @@ def append_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def snapshot_parquet(spark: SparkSession, root: str) -> DataFrame:
     """Archive every pull under a folder named by its UTC second and read the archive back."""
-    wh = Warehouse.fresh(spark)
-    snapshot_pulls(feed(spark, root, "market_pulls"), wh.quote_snapshots)
-    return spark.read.parquet(wh.quote_snapshots).select(
-        F.col("pull_id").cast("string"), "ticker", "pulled_at")
+    wh, pulls = Warehouse.fresh(spark), feed(spark, root, "market_pulls")
+    snapshot_pulls(pulls, wh.quote_snapshots)
+    return read_archive(spark, wh.quote_snapshots, pulls.schema).select(
+        "pull_id", "ticker", "pulled_at")
 
 
 def compact_pull_archive(spark: SparkSession, root: str) -> DataFrame:
