@@ -38,6 +38,10 @@ GAPS = BREAKS | byte_table(0x20, 0x09)
 # One of so many words is in the sample, with the phrases that begin there.
 SAMPLE_SHARE = 8
 MAX_TABLE_BITS = 1 << 30
+# Bytes of text whose phrases are counted at once, and phrases written out at once. All workers of
+# an executor hold so much at the same time.
+COUNTED_BYTES = 1 << 19
+PART_PHRASES = 1 << 14
 
 
 class Phrases:
@@ -107,6 +111,11 @@ def counted_places(phrases: Phrases, table: np.ndarray) -> list[np.ndarray]:
     return found
 
 
+def _keyed(langs: pa.Array, rows: np.ndarray, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
+    keys = pc.binary_join_element_wise(langs.take(pa.array(rows)), phrases, "\n")
+    return pa.RecordBatch.from_arrays([keys, pa.array(counts.astype(np.int64))], ["key", "n"])
+
+
 def _count(batches: Iterator[pa.RecordBatch], tables: list[Broadcast]) -> Iterator[pa.RecordBatch]:
     """Count the phrases that the last table adds to those counted by the one before it.
 
@@ -116,7 +125,7 @@ def _count(batches: Iterator[pa.RecordBatch], tables: list[Broadcast]) -> Iterat
     for batch in batches:
         names = batch.column(0)
         langs = _language_seeds(names)
-        for row0, data, offsets in text_slices(batch.column(1)):
+        for row0, data, offsets in text_slices(batch.column(1), COUNTED_BYTES):
             phrases = Phrases(data, offsets, langs[row0:])
             words = phrases.words
             places = counted_places(phrases, tables[-1].value)
@@ -129,17 +138,17 @@ def _count(batches: Iterator[pa.RecordBatch], tables: list[Broadcast]) -> Iterat
             hashes = np.concatenate([phrases.hashes(*found) for found in zip(places, sizes)])
             _, at, counts = np.unique(hashes, return_index=True, return_counts=True)
             first = np.concatenate(places)[at]
-            size = np.repeat(sizes, [len(place) for place in places])[at]
-            texts = take_ranges(words.text, words.start[first], words.end[first + size - 1])
-            rows = words.row[first]
+            last = first + np.repeat(sizes, [len(place) for place in places])[at] - 1
+            del hashes, places, at
+            # The texts of all phrases are far longer than the slice, so a part of them at a time.
+            for part in range(0, len(first), PART_PHRASES):
+                own = slice(part, part + PART_PHRASES)
+                yield _keyed(names, words.row[first[own]] + row0, take_ranges(
+                    words.text, words.start[first[own]], words.end[last[own]]), counts[own])
             if len(tables) == 1:
                 per_row = np.diff(words.first)
-                rows = np.concatenate((rows, np.arange(len(per_row))))
-                counts = np.concatenate((counts, per_row))
-                texts = pa.concat_arrays([texts, pa.array([""] * len(per_row), type=pa.string())])
-            keys = pc.binary_join_element_wise(names.take(pa.array(rows + row0)), texts, "\n")
-            yield pa.RecordBatch.from_arrays([keys, pa.array(counts.astype(np.int64))],
-                                             ["key", "n"])
+                yield _keyed(names, np.arange(len(per_row)) + row0,
+                             pa.array([""] * len(per_row), type=pa.string()), per_row)
 
 
 def _phrase_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

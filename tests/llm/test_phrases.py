@@ -6,10 +6,13 @@ import hashlib
 import random
 import re
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from diamondlake.llm import collocations
 from diamondlake.llm.collocations import mine_collocations
 from diamondlake.llm.repetitions import digest_runs, periodic_runs, sequence_runs
 
@@ -71,6 +74,18 @@ def test_collocations_are_those_of_all_phrases(spark, texts, share):
     assert any(len(phrase.split(" ")) > 3 for _, _, phrase, *_ in want)
 
 
+def test_counted_phrases_leave_in_small_parts(monkeypatch):
+    monkeypatch.setattr(collocations, "PART_PHRASES", 50, raising=False)
+    words = [f"w{i}" for i in range(400)]
+    every = SimpleNamespace(value=np.full(1024, 2**64 - 1, dtype=np.uint64))
+    rows = pa.record_batch([pa.array(["en"]), pa.array([" ".join(words)])], ["lang", "text"])
+    parts = list(collocations._count(iter([rows]), [every]))
+    assert max(part.num_rows for part in parts) <= 50
+    want = {"en\n" + " ".join(words[i:i + size]): 1 for size in range(1, 6)
+            for i in range(401 - size)} | {"en\n": 400}
+    assert {key: n for part in parts for key, n in zip(*map(pa.Array.to_pylist, part.columns))} == want
+
+
 def all_runs(words: list, min_repeats: int = 4, min_words: int = 6) -> list[tuple]:
     """(start, period, length) of all runs, by trying every period."""
     found: dict = {}
