@@ -6,10 +6,10 @@ short runs of strings instead of one row per byte. Only runs whose gram stands e
 repeated string:
 
 1. runs with equal content are repeated as a whole, and counting shows them;
-2. runs with equal grams but different content are compared by a suffix array over them, in which
-   equal strings are neighbours; what a run can't share with another is left out;
-3. if a gram has more than ``CROWD`` different runs, their strings are counted by hash instead, so
-   that no task holds them all.
+2. runs with equal grams but different content are compared window by window. Each string holds one
+   of the windows of ``LENGTH - STEP`` bytes that begin a multiple of ``STEP`` before its gram. Of
+   runs that share a window, only the few bytes around it can differ. A suffix array over these
+   brings equal strings together.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,10 +30,14 @@ from diamondlake.llm.text import mix, prefix_hashes, text_slices
 LENGTH = 200
 GRAM = 40
 STEP = 20
+# Different surroundings of one window that a suffix array takes. More are first told apart by the
+# bytes next to the window.
 CROWD = 500
 ARRAY_BYTES = 1 << 18
+WINDOWS = (LENGTH - GRAM) // STEP
 _GRAMS = LENGTH - GRAM + 1
-# UTF-8 has no byte 255. Adding one to all bytes turns it into the smallest, to end each run.
+# UTF-8 has no bytes 254 and 255. The first stands for a window. Adding one to all bytes turns the
+# second into the smallest, to end each text.
 _SHIFT = bytes((b + 1) % 256 for b in range(256))
 
 
@@ -79,116 +84,173 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["doc_id", "text_key", "start", "strings", "gram", "content"])
 
 
-def _run_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of the runs listed with each text."""
-    for batch in batches:
-        found = []
-        for text, runs in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            raw = text.encode()
-            found += [(r["gram"], r["content"], r["crowded"],
-                       raw[r["start"]:r["start"] + r["strings"] + LENGTH - 1]) for r in runs]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([f[i] for f in found], type=kind) for i, kind in
-             enumerate((pa.int64(), pa.int64(), pa.bool_(), pa.binary()))],
-            ["gram", "content", "crowded", "bytes"])
+_SURROUNDINGS = ("window long, doc_id long, text_key long, place long, low int, high int,"
+                 " whole boolean, bytes binary")
+
 
+def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The windows of the runs listed with each text, and the bytes around them.
 
-def repeated_starts(runs: list[bytes]) -> list[np.ndarray]:
-    """Per run, which of its strings stand at another place of the given runs too."""
-    joined = b"".join(run + b"\xff" for run in runs).translate(_SHIFT)
-    ends = np.cumsum([len(run) + 1 for run in runs])
-    starts = ends - [len(run) + 1 for run in runs]
+    ``place`` is where the window begins in the text. The run's strings that count for it begin
+    ``low`` to ``high`` bytes before, and ``bytes`` is what they hold besides the window.
+    """
+    for batch in batches:
+        listed = batch.column(3)
+        runs = listed.flatten()
+        text = pc.list_parent_indices(listed).to_numpy()
+        start, strings, gram = (pc.struct_field(runs, name).to_numpy()
+                                for name in ("start", "strings", "gram"))
+        whole = pc.struct_field(runs, "whole")
+        for row0, data, offsets in text_slices(batch.column(2)):
+            own = np.arange(*np.searchsorted(text, (row0, row0 + len(offsets) - 1)))
+            if not len(own):
+                continue
+            hashes = prefix_hashes(data)
+            grams = hashes(np.arange(len(data) - GRAM + 1), GRAM).view(np.int64)
+            begin = offsets[text[own] - row0]
+            first = begin + start[own]
+            at = first.copy()
+            ahead = np.arange(len(own))
+            while len(ahead := ahead[grams[at[ahead]] != gram[own[ahead]]]):
+                at[ahead] += 1
+            for k in range(WINDOWS):
+                edge = at - k * STEP
+                # Each string counts for one window; those farthest from the gram for the last.
+                high = np.minimum(edge - first, STEP - (k < WINDOWS - 1))
+                low = np.maximum(edge - first - strings[own] + 1, 0)
+                run = np.flatnonzero(low <= high)
+                edge, low, high = edge[run], low[run], high[run]
+                sides = np.stack((edge - high, edge + LENGTH - STEP), axis=1).ravel()
+                sizes = np.stack((high, STEP - low), axis=1).ravel()
+                ends = np.concatenate(([0], np.cumsum(sizes)))
+                around = data[np.arange(ends[-1]) + np.repeat(sides - ends[:-1], sizes)]
+                take = pa.array(text[own[run]])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(hashes(edge, LENGTH - STEP).view(np.int64)),
+                     batch.column(0).take(take), batch.column(1).take(take),
+                     pa.array(edge - begin[run]), pa.array(low.astype(np.int32)),
+                     pa.array(high.astype(np.int32)), whole.take(pa.array(own[run])),
+                     pa.BinaryArray.from_buffers(pa.binary(), len(run), [
+                         None, pa.py_buffer(ends[::2].astype(np.int32)), pa.py_buffer(around)])],
+                    ["window", "doc_id", "text_key", "place", "low", "high", "whole", "bytes"])
+
+
+def _by_suffixes(data: bytes, window: np.ndarray, edge: np.ndarray, low: np.ndarray,
+                 high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``repeated_span`` of a few rows, sorted by window, with one suffix array."""
+    number = np.cumsum(np.concatenate(([0], window[1:] != window[:-1]))).tolist()
+    joined = b"".join(
+        b"%b\xfe%c%c%b\xff" % (data[at - before:at], n // 250, n % 250, data[at:at + STEP - after])
+        for n, at, after, before in zip(number, edge.tolist(), low.tolist(), high.tolist())
+    ).translate(_SHIFT)
+    begins = np.concatenate(([0], np.cumsum(high - low + STEP + 4)))
+    counts = np.zeros(len(joined) + 1, dtype=np.int64)
+    counts[begins[:-1]] += 1
+    counts[begins[:-1] + high - low + 1] -= 1
     order = np.array(suffix_array(joined))
-    room = ends[np.searchsorted(ends, order, side="right")] - 1 - order
-    order = order[room >= LENGTH]
-    strings = prefix_hashes(np.frombuffer(joined, dtype=np.uint8))(order, LENGTH)
+    order = order[np.cumsum(counts)[order] > 0]
+    strings = prefix_hashes(np.frombuffer(joined, dtype=np.uint8))(order, STEP + 3)
     equal = strings[1:] == strings[:-1]
-    repeated = np.zeros(len(joined), dtype=bool)
-    repeated[order[1:][equal]] = repeated[order[:-1][equal]] = True
-    return [repeated[a:b - LENGTH] for a, b in zip(starts.tolist(), ends.tolist())]
+    found = np.concatenate((order[1:][equal], order[:-1][equal]))
+    row = np.searchsorted(begins, found, side="right") - 1
+    before = high[row] - (found - begins[row])
+    least, most = np.full(len(edge), STEP + 1), np.full(len(edge), -1)
+    np.minimum.at(least, row, before)
+    np.maximum.at(most, row, before)
+    return least, most
 
 
-def shared_parts(grams: np.ndarray, runs: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The part of each run, from and to, that holds all strings it can share with another run.
+def repeated_span(data: np.ndarray, window: np.ndarray, edge: np.ndarray, low: np.ndarray,
+                  high: np.ndarray, span: tuple[int, int] = (0, STEP)) -> tuple[np.ndarray, np.ndarray]:
+    """Per row, the least and most bytes before its window with which a repeated string begins.
 
-    Runs of one gram can only share a string at the same distance from it. Such a string holds one
-    of the ``LENGTH - STEP`` bytes long windows that begin a multiple of ``STEP`` before the gram,
-    and reaches at most ``STEP`` bytes beyond it. So a run's part spans its windows that other runs
-    have too, and is empty if there are none.
+    The window itself is left out of ``data``, at ``edge``. A row's strings begin ``low`` to ``high``
+    bytes before it, within ``span``. The least is above the most if no string is repeated.
     """
-    data = np.frombuffer(b"".join(runs), dtype=np.uint8)
-    sizes = np.array([len(run) for run in runs])
-    begins = np.cumsum(sizes) - sizes
     hashes = prefix_hashes(data)
-    # The gram is where the run's first string has its smallest one.
-    of_first = hashes(begins[:, None] + np.arange(_GRAMS), GRAM)
-    at = begins + np.argmin(of_first, axis=1)
-    low, high = sizes.copy(), np.zeros(len(runs), dtype=np.int64)
-    for before in range(0, LENGTH - GRAM, STEP):
-        begin = at - before - begins
-        run = np.flatnonzero((begin >= 0) & (begin + LENGTH - STEP <= sizes))
-        begin = begin[run]
-        window = mix(hashes(at[run] - before, np.full(len(run), LENGTH - STEP)) ^ grams[run])
-        _, which, uses = np.unique(window, return_inverse=True, return_counts=True)
-        run, begin = run[uses[which] > 1], begin[uses[which] > 1]
-        low[run] = np.minimum(low[run], np.maximum(begin - STEP, 0))
-        high[run] = np.maximum(high[run], np.minimum(begin + LENGTH, sizes[run]))
-    return low, high
-
-
-_SHARED = "gram long, content long, at array<int>"
+    _, one, kind, uses = np.unique(
+        mix(hashes(edge - high, high - low + STEP) ^ (mix(window) + high.astype(np.uint64))),
+        return_index=True, return_inverse=True, return_counts=True)
+    window, edge, low, high = window[one], edge[one], low[one], high[one]
+    least, most = np.where(uses > 1, low, STEP + 1), np.where(uses > 1, high, -1)
+
+    def add(rows: np.ndarray, found: tuple[np.ndarray, np.ndarray]) -> None:
+        least[rows] = np.minimum(least[rows], found[0])
+        most[rows] = np.maximum(most[rows], found[1])
+
+    _, group, kinds = np.unique(window, return_inverse=True, return_counts=True)
+    few = np.flatnonzero((kinds[group] > 1) & (kinds[group] <= CROWD))
+    few = few[np.argsort(group[few], kind="stable")]
+    block = np.cumsum((high - low + STEP + 4)[few]) // ARRAY_BYTES
+    # A window's rows stay together, in the block of its first one.
+    block = block[np.searchsorted(group[few], group[few])]
+    raw = data.tobytes()
+    for rows in np.split(few, np.flatnonzero(np.diff(block)) + 1) if len(few) else []:
+        add(rows, _by_suffixes(raw, window[rows], edge[rows], low[rows], high[rows]))
+
+    crowd = np.flatnonzero(kinds[group] > CROWD)
+    if len(crowd) and span[0] < span[1]:
+        # Strings that begin early share the bytes before the window, the others those behind it.
+        middle = (span[0] + span[1] + 1) // 2
+        early, late = crowd[high[crowd] >= middle], crowd[low[crowd] < middle]
+        add(early, repeated_span(
+            data, mix(window[early] ^ hashes(edge[early] - middle, middle)), edge[early],
+            np.maximum(low[early], middle), high[early], (middle, span[1])))
+        add(late, repeated_span(
+            data, mix(window[late] ^ hashes(edge[late], STEP + 1 - middle)), edge[late],
+            low[late], np.minimum(high[late], middle - 1), (span[0], middle - 1)))
+    return least[kind], most[kind]
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Suffix arrays over whole groups of runs; a partition holds its grams in order."""
-    def close(held: list[tuple]) -> pa.RecordBatch:
-        low, high = shared_parts(np.array([gram for gram, _, _ in held]).view(np.uint64),
-                                 [run for _, _, run in held])
-        stays = np.flatnonzero(high - low >= LENGTH).tolist()
-        marks = repeated_starts([held[i][2][low[i]:high[i]] for i in stays]) if stays else []
+    """The bytes to cut out of each text; a partition holds its windows in order."""
+    def close(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        rows = pa.Table.from_batches(held).combine_chunks()
+        window = rows["window"].to_numpy()
+        shared = np.zeros(len(window), dtype=bool)
+        shared[1:] = window[1:] == window[:-1]
+        shared[:-1] |= shared[1:]
+        rows = rows.filter(pa.array(shared)).combine_chunks()
+        place, low, high = (rows[name].to_numpy().astype(np.int64) for name in ("place", "low", "high"))
+        data = np.frombuffer(b"".join(rows["bytes"].to_pylist()), dtype=np.uint8)
+        edge = np.cumsum(high - low + STEP) - (STEP - low)
+        least, most = repeated_span(data, window[shared].view(np.uint64), edge, low, high)
+        # All these strings hold the window, so together they cover one stretch.
+        cut = np.flatnonzero((least <= most) & ~rows["whole"].to_numpy())
+        rows = rows.take(pa.array(cut))
         return pa.RecordBatch.from_arrays(
-            [pa.array([held[i][0] for i in stays], type=pa.int64()),
-             pa.array([held[i][1] for i in stays], type=pa.int64()),
-             pa.array([(low[i] + np.flatnonzero(m)).astype(np.int32)
-                       for i, m in zip(stays, marks)],
-                      type=pa.list_(pa.int32()))], ["gram", "content", "at"])
-
-    held: list[tuple] = []
-    size = 0
+            [rows["doc_id"].combine_chunks(), rows["text_key"].combine_chunks(),
+             pa.array((place - most)[cut]), pa.array((place - least)[cut] + LENGTH)],
+            ["doc_id", "text_key", "begin", "end"])
+
+    held: list[pa.RecordBatch] = []
     for batch in batches:
-        for row in zip(*(column.to_pylist() for column in batch.columns)):
-            if size >= ARRAY_BYTES and row[0] != held[-1][0]:
-                yield close(held)
-                held, size = [], 0
-            held.append(row)
-            size += len(row[2])
+        if not batch.num_rows:
+            continue
+        window = batch.column(0).to_numpy()
+        # The last window may go on in the next batch.
+        last = int(np.searchsorted(window, window[-1]))
+        if held and (last or held[-1].column(0)[-1].as_py() != window[0]):
+            yield close([*held, batch.slice(0, last)])
+            held = []
+        elif last:
+            yield close([batch.slice(0, last)])
+        held.append(batch.slice(last))
     if held:
         yield close(held)
 
 
-def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A hash of every string of the runs."""
-    for batch in batches:
-        for gram, content, run in zip(*(column.to_pylist() for column in batch.columns)):
-            data = np.frombuffer(run, dtype=np.uint8)
-            at = np.arange(len(data) - LENGTH + 1)
-            found = prefix_hashes(data)(at, LENGTH).view(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(at), gram)), pa.array(np.full(len(at), content)),
-                 pa.array(at.astype(np.int32)), pa.array(found)],
-                ["gram", "content", "at", "string"])
-
-
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = []
-        for doc_id, key, text, cuts in zip(*(column.to_pylist() for column in batch.columns)):
+        cuts = batch.column(3)
+        begin, end = (pc.struct_field(cuts.flatten(), name).to_numpy() for name in ("begin", "end"))
+        last = np.cumsum(pc.list_value_length(cuts).to_numpy())
+        for doc_id, key, text, a, b in zip(*(batch.column(i).to_pylist() for i in range(3)),
+                                           [0, *last[:-1].tolist()], last.tolist()):
             data = np.frombuffer(text.encode(), dtype=np.uint8)
-            steps = np.zeros(len(data) + 1, dtype=np.int64)
-            for cut in cuts:
-                at = np.arange(cut["strings"]) if cut["whole"] else np.array(cut["at"], dtype=int)
-                np.add.at(steps, cut["start"] + at, 1)
-                np.add.at(steps, cut["start"] + at + LENGTH, -1)
+            steps = np.bincount(begin[a:b], minlength=len(data) + 1) \
+                - np.bincount(end[a:b], minlength=len(data) + 1)
             gone = np.cumsum(steps[:-1]) > 0
             spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
             found.append((doc_id, key, int(gone.sum()), spans,
@@ -200,17 +262,19 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _with_repeated_grams(runs: DataFrame) -> DataFrame:
-    """The runs whose gram stands elsewhere too, and how their strings are to be compared."""
+    """The runs whose gram stands elsewhere too.
+
+    ``whole`` ones have copies. Of equal runs, one is ``compared`` with others of the same gram.
+    """
+    place = F.xxhash64("doc_id", "text_key", "start")
     # With the nulls ruled out here, both uses of the counts have one plan and share its shuffle.
     contents = runs.where("gram is not null and content is not null") \
-        .groupBy("gram", "content").agg(F.count("*").alias("places"))
+        .groupBy("gram", "content").agg(F.count("*").alias("places"), F.min(place).alias("one"))
     shared = contents.groupBy("gram").agg(
         F.count("*").alias("kinds"), F.sum("places").alias("all_places")).where("all_places > 1")
-    return runs.join(
-        contents.join(shared, "gram").select(
-            "gram", "content", (F.col("places") > 1).alias("whole"),
-            (F.col("kinds") > 1).alias("compared"), (F.col("kinds") > CROWD).alias("crowded")),
-        ["gram", "content"])
+    return runs.join(contents.join(shared, "gram"), ["gram", "content"]).select(
+        "doc_id", "text_key", "start", "strings", "gram", (F.col("places") > 1).alias("whole"),
+        ((F.col("kinds") > 1) & (F.col("one") == place)).alias("compared"))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -230,26 +294,17 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     key = ["doc_id", "text_key"]
     listed = marked.groupBy(*key).agg(F.collect_set(F.when(F.col("compared"), F.struct(
-        "gram", "content", "crowded", "start", "strings"))).alias("runs"))
+        "start", "strings", "gram", "whole"))).alias("runs"))
     suspects = staged(texts.join(listed, (texts["doc_id"].eqNullSafe(listed["doc_id"]))
                                  & (texts["text_key"] == listed["text_key"]))
                       .select(texts["doc_id"], texts["text_key"], "text", "runs"), "suspects")
-    bodies = staged(suspects.select("text", "runs").mapInArrow(
-        _run_bytes, "gram long, content long, crowded boolean, bytes binary")
-        .groupBy("gram", "content").agg(F.first("crowded").alias("crowded"),
-                                        F.first("bytes").alias("bytes")), "run-bytes")
-    few = bodies.where(~F.col("crowded")).select("gram", "content", "bytes") \
-        .repartition("gram").sortWithinPartitions("gram").mapInArrow(_compare, _SHARED)
-    strings = bodies.where("crowded").select("gram", "content", "bytes") \
-        .mapInArrow(_strings, "gram long, content long, at int, string long")
-    often = strings.groupBy("string").count().where("count > 1").select("string")
-    many = strings.join(often, "string").groupBy("gram", "content") \
-        .agg(F.collect_list("at").alias("at"))
-    repeated = few.unionByName(many).where(F.size("at") > 0)
-
-    cuts = marked.join(repeated, ["gram", "content"], "left").where("whole or at is not null") \
-        .groupBy(*key).agg(F.collect_list(F.struct("start", "strings", "whole", "at"))
-                           .alias("cuts"))
+    # A run without copies stands at one place, so what it shares can be cut out there.
+    shared = suspects.where(F.size("runs") > 0).mapInArrow(_surroundings, _SURROUNDINGS) \
+        .repartition("window").sortWithinPartitions("window") \
+        .mapInArrow(_compare, "doc_id long, text_key long, begin long, end long")
+    cuts = marked.where("whole").select(
+        *key, F.col("start").alias("begin"), (F.col("start") + F.col("strings") + LENGTH - 1).alias("end")) \
+        .unionByName(shared).groupBy(*key).agg(F.collect_set(F.struct("begin", "end")).alias("cuts"))
     cut = suspects.drop("runs").dropDuplicates(key).join(
         cuts.withColumnRenamed("doc_id", "its_id").withColumnRenamed("text_key", "its_key"),
         F.col("doc_id").eqNullSafe(F.col("its_id")) & (F.col("text_key") == F.col("its_key"))) \

@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -108,6 +109,32 @@ def test_repeated_strings_go_and_nothing_else(spark, texts, monkeypatch, crowd):
     assert sorted(map(tuple, substrings.remove_repeats(docs).collect())) == sorted(want)
 
 
+@pytest.mark.parametrize("crowd", [500, 2])
+def test_surroundings_of_a_crowded_window_share_strings(monkeypatch, crowd):
+    monkeypatch.setattr(substrings, "CROWD", crowd)
+    rng = random.Random(5)
+    rows, step = [], substrings.STEP
+    for _ in range(900):
+        low = rng.randint(0, step)
+        high = rng.randint(low, step)
+        around = ["a" * step, "a" * step]
+        for _ in range(rng.randint(0, 3)):
+            side, at = rng.randrange(2), rng.randrange(step)
+            around[side] = around[side][:at] + rng.choice("bcd") + around[side][at + 1:]
+        rows.append((rng.choice([1, 1, 1, 2, 3]), low, high, around[0][step - high:], around[1][:step - low]))
+    strings = [{i: (window, i, before[high - i:] + after[:step - i]) for i in range(low, high + 1)}
+               for window, low, high, before, after in rows]
+    uses = Counter(string for own in strings for string in own.values())
+    want = [[i for i, string in own.items() if uses[string] > 1] for own in strings]
+    window, low, high = (np.array([row[i] for row in rows]) for i in range(3))
+    data = np.frombuffer("".join(before + after for *_, before, after in rows).encode(), dtype=np.uint8)
+    edge = np.cumsum(high - low + step) - (step - low)
+    least, most = substrings.repeated_span(data, window.astype(np.uint64), edge, low, high)
+    assert [(a, b) if a <= b else None for a, b in zip(least.tolist(), most.tolist())] \
+        == [(own[0], own[-1]) if own else None for own in want]
+    assert any(not own for own in want)
+
+
 def test_benchmark_items_are_found_inside_long_texts(spark, texts):
     rng = random.Random(8)
     items = [(i, " ".join(rng.choices("abcdefghij", k=n))) for i, n in enumerate((9, 20, 70, 300))]
