@@ -10,11 +10,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def game_fingerprints(pitches: DataFrame) -> DataFrame:
-    """``game_pk``, ``pitches`` (its rows) and ``digest`` of every game; NaN equals NaN."""
+def team_fingerprints(pitches: DataFrame) -> DataFrame:
+    """``pitches`` and ``digest`` of every game and pair of teams that its rows name.
+
+    Mostly one row a game, so that fingerprints and team abbreviations take one pass over the pitches.
+    """
     row = F.xxhash64(*sorted(pitches.columns)).cast("decimal(20,0)")
-    return pitches.where(F.col("game_pk").isNotNull()).groupBy("game_pk").agg(
-        F.count(F.lit(1)).alias("pitches"), F.sum(row).alias("digest"))
+    return pitches.where(F.col("game_pk").isNotNull()).groupBy("game_pk", "home_team", "away_team") \
+        .agg(F.count(F.lit(1)).alias("pitches"), F.sum(row).alias("digest"))
+
+
+def game_fingerprints(by_teams: DataFrame) -> DataFrame:
+    """``game_pk``, ``pitches`` (its rows) and ``digest`` of every game; NaN equals NaN."""
+    return by_teams.groupBy("game_pk").agg(
+        F.sum("pitches").alias("pitches"), F.sum("digest").cast("decimal(30,0)").alias("digest"))
 
 
 def changed_games(stored: DataFrame, delivered: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import glob
 import pytest
 from pyspark.sql import functions as F
 
+from diamondlake.operators.refresh import game_fingerprints, team_fingerprints
 from diamondlake.plans import refresh
 from diamondlake.plans.common import feed, games
 from diamondlake.plans.identity import modal_team_abbr
@@ -49,6 +50,39 @@ def test_a_refresh_equals_a_full_rebuild(spark, sf):
     assert same_rows(refresh.stored_team_abbr(spark, wh), modal_team_abbr(spark, root))
 
 
+def test_each_step_reads_the_pitches_twice(spark):
+    """Once for fingerprints and abbreviations, once for the rollups."""
+    root, wh, read = data_root("sf0.001"), Warehouse.fresh(spark), spark.sparkContext.accumulator(0)
+    schedule = games(spark, root).cache()
+    pitches = feed(spark, root, "pitch_feed").where("game_pk is not null")
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    def passes(step, rows):
+        before = read.value
+        step(spark, rows.mapInArrow(counted, rows.schema), schedule, wh)
+        return (read.value - before) / rows.count()
+
+    assert passes(refresh.build_all, pitches.where("inning > 1")) == 2
+    assert passes(refresh.refresh_rollups, pitches) == 2
+
+
+def test_odd_teams_and_repeated_rows_keep_their_fingerprints(spark):
+    # Made-up pitches: a game with missing and changing teams, a repeated row, NaN, and no game.
+    rows = [(1, "A", "B", 90.0), (1, "A", "B", 90.0), (1, None, "B", 91.0), (1, "C", None, float("nan")),
+            (2, None, None, None), (None, "A", "B", 90.0)]
+    pitches = spark.createDataFrame(rows, "game_pk long, home_team string, away_team string, speed double")
+    found = game_fingerprints(team_fingerprints(pitches))
+    digest = F.sum(F.xxhash64(*sorted(pitches.columns)).cast("decimal(20,0)"))
+    want = pitches.where("game_pk is not null").groupBy("game_pk").agg(
+        F.count("*").alias("pitches"), digest.alias("digest"))
+    assert found.dtypes == want.dtypes and same_rows(found, want)
+    assert {row["game_pk"]: row["pitches"] for row in found.collect()} == {1: 4, 2: 1}
+
+
 def test_an_upsert_rewrites_only_partitions_with_its_keys(spark):
     path = scratch_path(spark, "test-upsert")
     rows = spark.range(90).select("id", (F.col("id") % 3).cast("int").alias("season"),
