@@ -19,21 +19,31 @@ SLOT = ("game_pk", "side", "batting_order")
 def at_bat_lines(pitches: DataFrame, against: str) -> DataFrame:
     """Per game, batter and value of ``against``: at-bats, and those on base or struck out.
 
-    At-bats are told apart by number, so repeated rows change nothing.
+    At-bats are told apart by number, so repeated rows change nothing. Pitches are first brought down
+    to one row an at-bat, as several distinct counts at once would copy each pitch for every count.
     """
+    per_at_bat = pitches.where(F.col("game_pk").isNotNull()) \
+        .groupBy("game_pk", "batter", against, "at_bat_number").agg(
+            F.max(F.col("events").isin(*ON_BASE_EVENTS)).alias("on_base"),
+            F.max(F.col("events") == "strikeout").alias("k"))
+
     def at_bats(condition: Column) -> Column:
-        return F.count_distinct(F.when(condition, F.col("at_bat_number")))
+        return F.count(F.when(condition, F.col("at_bat_number")))
 
-    return pitches.where(F.col("game_pk").isNotNull()) \
-        .groupBy("game_pk", F.struct("batter", against).alias("pair")).agg(
-            at_bats(F.lit(True)).alias("pa"),
-            at_bats(F.col("events").isin(*ON_BASE_EVENTS)).alias("on_base"),
-            at_bats(F.col("events") == "strikeout").alias("k"))
+    return per_at_bat.groupBy("game_pk", F.struct("batter", against).alias("pair")).agg(
+        at_bats(F.lit(True)).alias("pa"), at_bats(F.col("on_base")).alias("on_base"),
+        at_bats(F.col("k")).alias("k"))
 
 
 def pitching_hands(pitches: DataFrame) -> DataFrame:
-    """The hand of each pitcher's last pitch of a game; of rows for one pitch, the smaller text."""
-    per_pitch = pitches.where(F.col("game_pk").isNotNull()) \
+    """The hand of each pitcher's last pitch of a game; of rows for one pitch, the smaller text.
+
+    Only the last pitch of an at-bat can be it, and finding that needs no sorting of the pitches.
+    """
+    last_pitches = pitches.where(F.col("game_pk").isNotNull()) \
+        .groupBy("game_pk", "pitcher", "at_bat_number", "p_throws") \
+        .agg(F.max("pitch_number").alias("pitch_number"))
+    per_pitch = last_pitches \
         .groupBy("game_pk", "pitcher", F.struct("at_bat_number", "pitch_number").alias("pitch")) \
         .agg(F.min("p_throws").alias("p_throws"))
     return per_pitch.groupBy("game_pk", "pitcher") \
